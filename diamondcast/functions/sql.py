@@ -7,7 +7,7 @@ themselves never use them.
 
 from __future__ import annotations
 
-from diamondcast.sources.logs import PITCHING_SCHEMA, TEAMSTATS_SCHEMA
+from diamondcast.sources.schemas import PITCHING_SCHEMA, TEAMSTATS_SCHEMA
 
 
 def strip(x: str) -> str:

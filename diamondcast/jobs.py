@@ -495,3 +495,34 @@ def season_outlook_draw(spark, data_dir, scenarios: int = 10, seed: int = SEED):
 
 def title_odds(spark, data_dir, scenarios: int = 100, seed: int = SEED):
     return SIM.title_odds(_season_rows(spark, data_dir, scenarios, seed))
+
+
+def _sql():
+    from diamondcast.operators.matchups import MATCHUP_FEATURE_BUILD_SQL
+    from diamondcast.operators.schedule import SEASON_SCHEDULE_SQL
+    from diamondcast.operators.snapshots import LATEST_TEAM_STATE_SQL
+
+    rows = (
+        "SELECT home_gid AS gid, home_target AS label, concat_ws('|', home_gid, home_team, home_season, "
+        f"home_cum_games, vis_team, vis_season, vis_cum_games) AS row_key FROM ({MATCHUP_FEATURE_BUILD_SQL})"
+    )
+    holdout = f"SELECT gid, label, is_test FROM ({TR.holdout_sql(rows, 'row_key', 0.02, SEED)})"
+    sampled = f"""
+WITH st AS ({LATEST_TEAM_STATE_SQL}), sc AS ({SEASON_SCHEDULE_SQL}),
+p AS (
+  SELECT sc.*, 1e0 / (1e0 + exp(-(0.15e0 + 2e0 * (coalesce(h.pre_win_rate, 0.5e0) - coalesce(v.pre_win_rate, 0.5e0)))))
+         AS p_home
+  FROM sc LEFT JOIN st h ON sc.home_team = h.team LEFT JOIN st v ON sc.vis_team = v.team
+),
+g AS (SELECT p.*, CAST(unnest(range(1, games + 1)) AS INTEGER) AS game_no FROM p),
+s AS (SELECT g.*, CAST(r.range AS INTEGER) AS scenario FROM g, range(1, 101) r)
+SELECT scenario, circuit_id, home_team, vis_team, game_no,
+       CASE WHEN CAST('0x' || substr(md5(concat_ws('|', '{SEED}', scenario, 'season', home_team, vis_team, game_no)),
+                 1, 8) AS BIGINT) / 4294967296e0 < p_home THEN home_team ELSE vis_team END AS winner
+FROM s
+"""
+    return holdout, sampled
+
+
+# Reference SQL: the seeded 2% holdout; sampled outcomes of next season.
+STRATIFIED_HOLDOUT_SQL, SAMPLED_RESULTS_SQL = _sql()

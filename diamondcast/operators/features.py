@@ -163,3 +163,33 @@ SELECT home_gid AS gid, home_season AS season, {', '.join(e[k] for k in TEAM_FEA
 
 # Reference SQL: differentials, 17-feature table and 15-feature table.
 MATCHUP_DIFFERENTIALS_SQL, MODEL_FEATURE_TABLE_SQL, TEAM_ONLY_FEATURE_TABLE_SQL = _sql()
+
+
+def _request_sql():
+    from diamondcast.functions import sql as Q
+    from diamondcast.operators.snapshots import TEAM_SNAPSHOT_SQL
+
+    d = DEFAULT_STATE
+    side = []
+    for p in ("home", "vis"):
+        for s in ["pre_win_rate", "roll_b_r", "roll_p_r", "sp_era", "sp_whip"]:
+            side.append(f"coalesce({p[0]}.{s}, {d[s]!r}e0) AS {p}_{s}")
+    hp = Q.pyth("home_roll_b_r", "home_roll_p_r")
+    vp = Q.pyth("vis_roll_b_r", "vis_roll_p_r")
+    e = {
+        "diff_win_rate": "home_pre_win_rate - vis_pre_win_rate", "diff_pyth": f"{hp} - {vp}",
+        "diff_run_diff": "(home_roll_b_r - home_roll_p_r) - (vis_roll_b_r - vis_roll_p_r)",
+        "diff_sp_era": "home_sp_era - vis_sp_era", "diff_sp_whip": "home_sp_whip - vis_sp_whip",
+        "home_pyth": hp, "vis_pyth": vp,
+    }
+    cols = ", ".join(f"{Q.finite(e.get(k, k))} AS {k}" for k in FULL_FEATURES)
+    return f"""
+WITH s AS ({TEAM_SNAPSHOT_SQL}),
+x AS (SELECT r.request_id, {', '.join(side)} FROM requests r
+      LEFT JOIN s h ON r.home_team = h.team LEFT JOIN s v ON r.vis_team = v.team)
+SELECT request_id, {cols} FROM x
+"""
+
+
+# Reference SQL: 17 features of every requested pair.
+REQUEST_FEATURES_SQL = _request_sql()

@@ -42,3 +42,34 @@ def top_starters(pitching: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("circuit_code", "season", "rank", "id", "starts", "outs")
     )
+
+
+def _sql():
+    from diamondcast.functions import sql as Q
+
+    totals = f"""
+WITH s AS (
+  SELECT id, {Q.season()} AS season, count(*) AS starts, CAST(sum(p_ipouts) AS BIGINT) AS outs,
+         CAST(sum(p_er) AS BIGINT) AS er, CAST(sum(p_h) AS BIGINT) AS hits, CAST(sum(p_w) AS BIGINT) AS walks
+  FROM pitching WHERE p_seq = 1 GROUP BY ALL
+), c AS (
+  SELECT *, sum(er) OVER w AS ce, sum(outs) OVER w AS co, sum(hits) OVER w AS ch, sum(walks) OVER w AS cw
+  FROM s WINDOW w AS (PARTITION BY id ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT id, season, starts, outs, er, hits, walks, {Q.era('ce', 'co', 'true')} AS career_era,
+       {Q.whip('ch', 'cw', 'co', 'true')} AS career_whip FROM c
+"""
+    top = f"""
+SELECT circuit_code, season, rank, id, starts, outs FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY circuit_code, season
+                 ORDER BY starts DESC, outs DESC NULLS LAST, id) AS INTEGER) AS rank
+  FROM (SELECT {Q.circuit()} AS circuit_code, {Q.season()} AS season, id, count(*) AS starts,
+               CAST(sum(p_ipouts) AS BIGINT) AS outs
+        FROM pitching WHERE p_seq = 1 AND id <> 'zzunk000' GROUP BY ALL)
+) WHERE rank <= 10
+"""
+    return totals, top
+
+
+# Reference SQL: pitcher season totals with career rates; busiest starters.
+PITCHER_SEASON_TOTALS_SQL, TOP_STARTERS_SQL = _sql()

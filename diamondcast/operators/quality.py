@@ -171,3 +171,101 @@ def check_dates(audit: DataFrame) -> DataFrame:
         raise ValueError(f"{r['table_name']} file {r['source_file']} holds {r['other']} unreadable dates")
     return audit
 
+
+
+def _sql():
+    from diamondcast.functions import sql as Q
+
+    tcols = ", ".join(Q.TEAMSTATS_COLUMNS)
+    pcols = ", ".join(Q.PITCHING_COLUMNS)
+    report = f"""
+WITH t AS (
+  SELECT source_file, count(*) AS rows, count(*) - (SELECT 0) AS _r,
+         CAST(sum(CASE WHEN date IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_dates,
+         CAST(sum(CASE WHEN coalesce({Q.side()} IN ('h', 'v'), false) THEN 0 ELSE 1 END) AS BIGINT) AS bad_side,
+         CAST(sum(CASE WHEN win IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_win,
+         CAST(0 AS BIGINT) AS null_starter_flag
+  FROM teamstats GROUP BY source_file
+), td AS (SELECT source_file, count(*) AS d FROM (SELECT DISTINCT {tcols} FROM teamstats) GROUP BY source_file),
+p AS (
+  SELECT source_file, count(*) AS rows,
+         CAST(sum(CASE WHEN date IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_dates,
+         CAST(0 AS BIGINT) AS bad_side, CAST(0 AS BIGINT) AS null_win,
+         CAST(sum(CASE WHEN p_seq IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_starter_flag
+  FROM pitching GROUP BY source_file
+), pd AS (SELECT source_file, count(*) AS d FROM (SELECT DISTINCT {pcols} FROM pitching) GROUP BY source_file)
+SELECT 'teamstats' AS table_name, t.source_file, {Q.season('t.source_file')} AS season, rows,
+       rows - d AS exact_repeats, null_dates, bad_side, null_win, null_starter_flag
+FROM t JOIN td USING (source_file)
+UNION ALL
+SELECT 'pitching', p.source_file, {Q.season('p.source_file')}, rows, rows - d, null_dates, bad_side, null_win,
+       null_starter_flag
+FROM p JOIN pd USING (source_file)
+"""
+    rest = ", ".join(c for c in Q.TEAMSTATS_COLUMNS if c != "gid")
+    dup = f"""
+WITH t AS (SELECT {Q.strip('gid')} AS gid, {rest} FROM teamstats)
+SELECT gid, team, count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM t t2 WHERE t2.gid = t.gid
+       AND t2.team = t.team)) AS versions, min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM t GROUP BY gid, team HAVING count(*) >= 2
+"""
+    coverage = f"""
+WITH k AS (SELECT DISTINCT {Q.strip('gid')} AS gid, team FROM teamstats),
+s AS (SELECT {Q.strip('gid')} AS gid, team, count(*) AS starts, list_sort(list_distinct(list(id))) AS ids
+      FROM pitching WHERE p_seq = 1 GROUP BY ALL)
+SELECT k.gid, k.team, CAST(coalesce(s.starts, 0) AS BIGINT) AS starts,
+       coalesce(s.ids, CAST([] AS VARCHAR[])) AS starter_ids
+FROM k LEFT JOIN s ON k.gid = s.gid AND k.team = s.team
+WHERE coalesce(s.starts, 0) <> 1
+"""
+    unknown = f"""
+WITH known AS (SELECT DISTINCT team FROM ({Q.CIRCUIT_TEAMS})),
+r AS (SELECT team, opp, {Q.season()} AS season,
+             team NOT IN (SELECT team FROM known) AS tu, opp NOT IN (SELECT team FROM known) AS ou FROM teamstats),
+c AS (
+  SELECT team AS code, season, 1 AS as_team FROM r WHERE tu
+  UNION ALL SELECT opp, season, 0 FROM r WHERE ou AND NOT (tu AND opp = team)
+)
+SELECT code, season, count(*) AS rows, CAST(sum(as_team) AS BIGINT) AS as_team FROM c GROUP BY ALL
+"""
+    late = f"""
+SELECT table_name, source_file, count(*) AS late_rows, max(delay) AS max_delay FROM (
+  SELECT 'teamstats' AS table_name, source_file,
+         CAST(date_diff('day', {Q.game_date('date')}, CAST(timezone('UTC', loaded_at) AS DATE)) AS BIGINT) AS delay
+  FROM teamstats
+  UNION ALL
+  SELECT 'pitching', source_file,
+         CAST(date_diff('day', {Q.game_date('date')}, CAST(timezone('UTC', loaded_at) AS DATE)) AS BIGINT)
+  FROM pitching
+) WHERE delay > 30 GROUP BY ALL
+"""
+    validation = f"""
+WITH ct AS ({Q.CIRCUIT_TEAMS}),
+r AS (
+  SELECT r.*, h.team AS ht, v.team AS vt FROM requests r
+  LEFT JOIN ct h ON r.circuit_id = h.circuit_id AND r.home_team = h.team
+  LEFT JOIN ct v ON r.circuit_id = v.circuit_id AND r.vis_team = v.team
+)
+SELECT request_id, 'same_team' AS problem FROM r WHERE home_team = vis_team
+UNION ALL SELECT request_id, 'unknown_home' FROM r WHERE ht IS NULL
+UNION ALL SELECT request_id, 'unknown_vis' FROM r WHERE vt IS NULL
+UNION ALL SELECT request_id, 'unknown_model' FROM r WHERE model IS NULL OR model NOT IN ('boosted', 'forest', 'neural')
+"""
+    tokens = f"SELECT source_file, win, count(*) AS rows, {Q.target()} AS target FROM teamstats GROUP BY source_file, win"
+    sides = (f"SELECT vishome, count(*) AS rows, {Q.side()} AS side, coalesce({Q.side()} IN ('h', 'v'), false) AS usable "
+             f"FROM teamstats GROUP BY vishome")
+    compact = "(regexp_full_match(date, '[0-9]{8}') AND try_strptime(date, '%Y%m%d') IS NOT NULL)"
+    iso = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
+    one = (f"CAST(sum(CASE WHEN coalesce({compact}, false) THEN 1 ELSE 0 END) AS BIGINT) AS compact, "
+           f"CAST(sum(CASE WHEN coalesce({iso}, false) THEN 1 ELSE 0 END) AS BIGINT) AS iso, "
+           f"CAST(sum(CASE WHEN date IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_dates, "
+           f"CAST(sum(CASE WHEN date IS NOT NULL AND NOT coalesce({compact}, false) AND NOT coalesce({iso}, false) "
+           f"THEN 1 ELSE 0 END) AS BIGINT) AS other")
+    dates = (f"SELECT 'teamstats' AS table_name, source_file, {one} FROM teamstats GROUP BY source_file "
+             f"UNION ALL SELECT 'pitching', source_file, {one} FROM pitching GROUP BY source_file")
+    return report, dup, coverage, unknown, late, validation, tokens, sides, dates
+
+
+# Reference SQL of each audit.
+(INGEST_QUALITY_REPORT_SQL, DUPLICATE_TEAM_KEYS_SQL, STARTER_COVERAGE_SQL, UNKNOWN_TEAM_ROWS_SQL, LATE_ARRIVALS_SQL,
+ REQUEST_VALIDATION_SQL, WIN_TOKEN_AUDIT_SQL, SIDE_FLAG_AUDIT_SQL, DATE_FORMAT_AUDIT_SQL) = _sql()

@@ -82,3 +82,37 @@ def team_snapshot(matchups: DataFrame, season: int = DEFAULT_SEASON) -> DataFram
     out = teams.join(state, "team", "left").join(form, "team", "left")
     cols = [*STATE_STATS, "sp_era", "sp_whip"]
     return out.select("team", *[F.coalesce(F.col(c), F.lit(DEFAULT_STATE[c])).alias(c) for c in cols])
+
+
+def _sql():
+    from diamondcast.functions import sql as Q
+    from diamondcast.operators.matchups import TEAM_GAME_LOG_SQL
+
+    apps = f"a AS (SELECT * FROM ({TEAM_GAME_LOG_SQL}) WHERE season = {DEFAULT_SEASON})"
+    stats = ", ".join(STATE_STATS)
+    latest_order = f"date IS NULL, date, gid, {stats}"
+    latest = f"""WITH {apps},
+l AS (SELECT team, {', '.join(f'arg_max({s}, ({latest_order})) AS {s}' for s in STATE_STATS)} FROM a GROUP BY team)"""
+    state = f"{latest} SELECT *, {Q.pyth_guarded('roll_b_r', 'roll_p_r')} AS pyth FROM l"
+    five = f"""WITH {apps}
+SELECT team, rank, gid, date, sp_era, sp_whip FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY team ORDER BY date DESC NULLS FIRST, gid DESC, sp_era DESC,
+                                    sp_whip DESC) AS INTEGER) AS rank FROM a) WHERE rank <= 5"""
+    recent = f"""WITH f AS ({five})
+SELECT team, CAST(count(*) AS INTEGER) AS games, avg(sp_era) AS sp_era, avg(sp_whip) AS sp_whip FROM f GROUP BY team"""
+    snap = f"""{latest},
+f AS (SELECT team, avg(sp_era) AS sp_era, avg(sp_whip) AS sp_whip FROM (
+  SELECT *, row_number() OVER (PARTITION BY team ORDER BY date DESC NULLS FIRST, gid DESC,
+         {', '.join(f'{s} DESC' for s in STATE_STATS)}, sp_era DESC, sp_whip DESC) AS r FROM a) WHERE r <= 5 GROUP BY team),
+t AS (SELECT DISTINCT team FROM ({TEAM_GAME_LOG_SQL}) WHERE side = 'home')
+SELECT t.team, coalesce(l.pre_win_rate, 0.5e0) AS pre_win_rate, coalesce(l.roll_b_r, 4e0) AS roll_b_r,
+       coalesce(l.roll_p_r, 4e0) AS roll_p_r, coalesce(l.roll_b_h, 8e0) AS roll_b_h,
+       coalesce(l.roll_d_e, 0.5e0) AS roll_d_e, coalesce(f.sp_era, 4.5e0) AS sp_era,
+       coalesce(f.sp_whip, 1.35e0) AS sp_whip
+FROM t LEFT JOIN l ON t.team = l.team LEFT JOIN f ON t.team = f.team"""
+    return state, five, recent, snap
+
+
+# Reference SQL: latest team state, five latest appearances, recent starter
+# form and the team snapshot of the default season.
+LATEST_TEAM_STATE_SQL, LAST_FIVE_GAMES_SQL, RECENT_STARTER_FORM_SQL, TEAM_SNAPSHOT_SQL = _sql()

@@ -179,3 +179,88 @@ def leaderboard(points: DataFrame, keys: Sequence[str] = ("circuit_id",)) -> Dat
         *keys, F.row_number().over(w).cast("int").alias("rank"), "team", "score",
         F.try_divide(F.col("score") * F.lit(float(SEASON_GAMES)), F.lit(2.0) * (n - 1)).alias("proj_wins"),
     )
+
+
+def _sql():
+    from diamondcast.functions import sql as Q
+    from diamondcast.operators.matchups import MATCHUP_PAIRS_SQL
+
+    summary = f"""
+SELECT team, {Q.season()} AS season, count(*) AS games,
+       CAST(sum(CASE WHEN {Q.side()} = 'h' THEN 1 ELSE 0 END) AS BIGINT) AS home_games,
+       CAST(sum({Q.target()}) AS BIGINT) AS wins,
+       CAST(coalesce(sum(b_r), 0) AS BIGINT) AS runs_for,
+       CAST(coalesce(sum(p_r), 0) AS BIGINT) AS runs_against,
+       sum({Q.target()}) / count(*) AS win_pct
+FROM teamstats WHERE {Q.side()} IN ('h', 'v')
+GROUP BY team, {Q.season()}
+"""
+    pyth = f"""
+WITH s AS ({summary}), p AS (
+  SELECT *, {Q.pyth_guarded('CAST(runs_for AS DOUBLE)', 'CAST(runs_against AS DOUBLE)')} AS pyth_pct FROM s
+)
+SELECT team, season, games, wins, pyth_pct, pyth_pct * games AS expected_wins, wins - pyth_pct * games AS luck FROM p
+"""
+    ct = f"ct AS ({Q.CIRCUIT_TEAMS})"
+    pairs = f"pr AS ({MATCHUP_PAIRS_SQL})"
+    home = f"""
+WITH {ct}, {pairs}
+SELECT ct.circuit_id, pr.home_season AS season, count(*) AS games,
+       CAST(sum(home_target) AS BIGINT) AS home_wins, CAST(sum(vis_target) AS BIGINT) AS vis_wins,
+       sum(home_target) / count(*) AS home_share
+FROM pr JOIN ct ON pr.home_team = ct.team
+GROUP BY ct.circuit_id, pr.home_season
+"""
+    standings = f"""
+{ct}, {pairs},
+cs AS (SELECT DISTINCT ct.circuit_id, pr.home_season AS season FROM pr JOIN ct ON pr.home_team = ct.team),
+res AS (
+  SELECT home_season AS season, home_team AS team, home_target = 1 AS won FROM pr
+  UNION ALL SELECT home_season, vis_team, vis_target = 1 FROM pr
+),
+cnt AS (SELECT season, team, count(*) AS games, sum(CASE WHEN won THEN 1 ELSE 0 END) AS wins FROM res GROUP BY ALL),
+st AS (
+  SELECT cs.circuit_id, cs.season, ct.team, CAST(coalesce(cnt.games, 0) AS BIGINT) AS games,
+         CAST(coalesce(cnt.wins, 0) AS BIGINT) AS wins
+  FROM cs JOIN ct ON cs.circuit_id = ct.circuit_id
+  LEFT JOIN cnt ON cnt.season = cs.season AND cnt.team = ct.team
+)"""
+    season_standings = f"WITH {standings} SELECT * FROM st"
+    ranks_cte = f"""{standings},
+rk AS (
+  SELECT st.circuit_id, st.season, ct.league, ct.division, st.team, ct.team_ord, st.wins,
+         CAST(row_number() OVER (PARTITION BY st.circuit_id, st.season, ct.league, ct.division
+                                 ORDER BY st.wins DESC, ct.team_ord) AS INTEGER) AS div_rank
+  FROM st JOIN ct ON st.circuit_id = ct.circuit_id AND st.team = ct.team
+)"""
+    ranks = f"WITH {ranks_cte} SELECT *, div_rank = 1 AS is_winner FROM rk"
+    seeds = f"""WITH {ranks_cte},
+x AS (
+  SELECT *, div_rank = 1 AS w,
+         row_number() OVER (PARTITION BY circuit_id, season, league, div_rank = 1 ORDER BY wins DESC, team_ord) AS r,
+         sum(CASE WHEN div_rank = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY circuit_id, season, league) AS nw,
+         sum(CASE WHEN div_rank = 1 THEN 0 ELSE 1 END) OVER (PARTITION BY circuit_id, season, league) AS np
+  FROM rk
+)
+SELECT circuit_id, season, league, CAST(CASE WHEN w THEN r ELSE nw + r END AS INTEGER) AS seed, team, wins
+FROM x WHERE np >= 3 AND (w OR r <= 3)
+"""
+    top = f"""WITH {standings}
+SELECT circuit_id, season, rank, team, wins FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY circuit_id, season ORDER BY wins DESC, team) AS INTEGER) AS rank
+  FROM st) WHERE rank <= 5
+"""
+    picker = f"""
+WITH {ct}, {pairs},
+h AS (SELECT DISTINCT home_team AS team FROM pr),
+l AS (SELECT h.team, coalesce(ct.league || ' ' || ct.division, 'Unknown') AS label FROM h LEFT JOIN ct ON h.team = ct.team)
+SELECT CAST(row_number() OVER (ORDER BY team) AS INTEGER) AS position, team, label,
+       team || ' (' || label || ')' AS display FROM l
+"""
+    return summary, pyth, home, season_standings, ranks, seeds, top, picker
+
+
+# Reference SQL: season summary, Pythagorean comparison, home advantage,
+# standings, division ranks, seeds, top five, team picker list.
+(TEAM_SEASON_SUMMARY_SQL, PYTHAGOREAN_VS_ACTUAL_SQL, HOME_WIN_RATE_SQL, SEASON_STANDINGS_SQL, DIVISION_RANKS_SQL,
+ PLAYOFF_SEEDS_SQL, TOP_TEAMS_SQL, TEAM_PICKER_LIST_SQL) = _sql()

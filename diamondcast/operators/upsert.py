@@ -67,3 +67,21 @@ class LatestRowStore:
         nxt = (v[-1] + 1) if v else 1
         latest_rows(merged).write.mode("overwrite").parquet(f"{self.path}/v{nxt:06d}")
         return self.read(delivery.sparkSession)
+
+
+def _sql():
+    from diamondcast.functions import sql as Q
+
+    rest = [c for c in Q.TEAMSTATS_COLUMNS if c not in ("gid", "team", "loaded_at")]
+    order = ", ".join(["loaded_at ASC NULLS FIRST", *[f"{c} ASC NULLS FIRST" for c in rest]])
+    out = ", ".join(LATEST_COLUMNS)
+    return f"""
+SELECT {out} FROM (
+  SELECT *, row_number() OVER (PARTITION BY gid, team ORDER BY {order.replace('ASC', 'DESC').replace('NULLS FIRST', 'NULLS LAST')}) AS r
+  FROM (SELECT * REPLACE ({Q.strip('gid')} AS gid) FROM teamstats)
+) WHERE r = 1
+"""
+
+
+# Reference SQL: newest row of every game side.
+LATEST_TEAM_ROWS_SQL = _sql()

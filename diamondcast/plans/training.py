@@ -228,3 +228,14 @@ class ModelStore:
         if not self.exists(kind):
             raise FileNotFoundError(f"no saved '{kind}' model under {self.root}")
         return PipelineModel.load(self.path(kind))
+
+
+def holdout_sql(rows_sql: str, key: str, fraction: float = 0.02, seed: int = 42) -> str:
+    """Reference SQL of :func:`stratified_holdout` over the rows of ``rows_sql``."""
+    return f"""
+SELECT * EXCLUDE (_k, _h, _r, _c), _r <= ceil({fraction!r}e0 * _c) AS is_test FROM (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY _h, _k) AS _r, count(*) OVER (PARTITION BY label) AS _c
+  FROM (SELECT *, CAST('0x' || substr(md5(_k), 1, 8) AS BIGINT) AS _h FROM (
+    SELECT *, '{seed}' || '|' || {key} AS _k FROM ({rows_sql})))
+)
+"""

@@ -16,31 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diamondcast.functions import columns as C
-
-_LONG = T.LongType()
-
-_BATTING = ["b_pa", "b_ab", "b_r", "b_h", "b_d", "b_t", "b_hr", "b_rbi", "b_w", "b_k", "b_sb", "b_lob"]
-_PITCHING_AGAINST = ["p_ipouts", "p_r", "p_er", "p_h", "p_hr", "p_w", "p_k"]
-_FIELDING = ["d_po", "d_a", "d_e", "d_dp"]
-
-TEAMSTATS_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ["gid", "team", "opp", "date", "vishome", "win", "park"]]
-    + [T.StructField(n, _LONG) for n in _BATTING + _PITCHING_AGAINST + _FIELDING]
-    + [
-        T.StructField("comment", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
-    ]
-)
-
-PITCHING_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ["gid", "team", "id", "date"]]
-    + [T.StructField("p_seq", T.IntegerType())]
-    + [T.StructField(n, _LONG) for n in ["p_ipouts", "p_bfp", "p_h", "p_hr", "p_r", "p_er", "p_w", "p_k"]]
-    + [T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType())]
-)
-
-SCHEMAS = {"teamstats": TEAMSTATS_SCHEMA, "pitching": PITCHING_SCHEMA}
+from diamondcast.sources.schemas import PITCHING_SCHEMA, SCHEMAS, TEAMSTATS_SCHEMA
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -148,3 +124,23 @@ def ingest_pitching(raw: DataFrame) -> DataFrame:
 def write_by_season(df: DataFrame, path: str, column: str = "season", fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``, partitioned by ``column``."""
     df.write.mode("overwrite").partitionBy(column).format(fmt).save(path)
+
+
+def _sql():
+    from diamondcast.functions import sql as Q
+
+    team = f"""
+SELECT {Q.strip('gid')} AS gid, team, opp, park, {Q.game_date('date')} AS date, {Q.season()} AS season,
+       {Q.side()} AS side, {Q.target()} AS target, b_r, b_h, b_hr, p_r, p_h, d_e, source_file, loaded_at
+FROM teamstats
+"""
+    pitch = f"""
+SELECT {Q.strip('gid')} AS gid, team, id, {Q.game_date('date')} AS date, {Q.season()} AS season, p_seq,
+       p_seq = 1 AS is_start, p_ipouts, p_er, p_h, p_w, loaded_at
+FROM pitching
+"""
+    return team, pitch
+
+
+# Reference SQL: typed team rows; typed pitcher appearances.
+TEAMSTATS_INGEST_SQL, PITCHING_INGEST_SQL = _sql()
