@@ -9,6 +9,8 @@ the session's shared work folder (see :mod:`diamondcast.session`).
 from __future__ import annotations
 
 import hashlib
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ from diamondcast.operators import upsert as UP
 from diamondcast.plans import scoring as SCO
 from diamondcast.plans import simulation as SIM
 from diamondcast.plans import training as TR
-from diamondcast.session import new_work_dir, work_root
+from diamondcast.session import local_path, new_work_dir, work_root
 from diamondcast.sources import circuits as CI
 from diamondcast.sources import logs as L
+from diamondcast.streaming import live as LV
 
 SEASON = SN.DEFAULT_SEASON
 SEED = 42
@@ -99,6 +102,16 @@ def matchup_feature_build(spark, data_dir):
     return stored.select(*M.MATCHUP_COLUMNS)
 
 
+def incremental_matchup_refresh(spark, data_dir):
+    """Keep a stored matchups table current as monthly deliveries arrive.
+
+    The logs are applied one load month at a time; after each delivery the
+    store equals a full build over the rows delivered so far.
+    """
+    return LV.refresh_by_month(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"),
+                               new_work_dir(spark, "refresh"))
+
+
 def store_matchups(matchups: DataFrame, path: str) -> DataFrame | None:
     """Replace the stored matchups table at ``path``; nothing is written when no game pairs up."""
     if matchups.isEmpty():
@@ -312,17 +325,48 @@ def holdout_rows(spark, data_dir, team_only: bool = False) -> DataFrame:
     return TR.stratified_holdout(rows, "row_key", fraction=0.02, seed=SEED).checkpoint(eager=True)
 
 
+# Bumped whenever features or model pipelines change meaning, so stored
+# models of an older layout are never reused.
+MODEL_LAYOUT = 2
+
+
+def _fingerprint(data_dir: str) -> str:
+    """Names, sizes and change times of the log files, for local folders."""
+    parts = [data_dir]
+    for name in ("teamstats", "pitching"):
+        root = local_path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        if os.path.isfile(root):
+            st = os.stat(root)
+            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
+        elif os.path.isdir(root):
+            for dirpath, _, files in sorted(os.walk(root)):
+                for f in sorted(files):
+                    st = os.stat(os.path.join(dirpath, f))
+                    parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    return _key(*parts)
+
+
 def model_store(spark, data_dir, team_only: bool = False, settings: TR.ModelSettings = QUERY_SETTINGS):
-    """The store of models fitted on ``data_dir``'s training rows, fitting any missing ones."""
-    root = f"{work_root(spark)}/models-{_key(data_dir, team_only, settings)}"
-    store = TR.ModelStore(root)
+    """The store of models fitted on ``data_dir``'s training rows, fitting any missing ones.
+
+    Stores are keyed by the input files, the feature set, the settings and the
+    pipeline layout, so every job on the same tables loads the same models.
+    Missing kinds are fitted concurrently: each fit is a series of small
+    Spark jobs, and running the kinds side by side keeps the cluster busy.
+    """
+    key = _key(_fingerprint(data_dir), team_only, settings, MODEL_LAYOUT)
+    store = TR.ModelStore(f"{work_root(spark)}/models-{key}")
     missing = [k for k in TR.MODEL_KINDS if not store.exists(k)]
     if missing:
         rows = holdout_rows(spark, data_dir, team_only)
         feats = FT.TEAM_FEATURES if team_only else FT.FULL_FEATURES
         train = rows.where(~F.col("is_test"))
-        for kind in missing:
+
+        def fit(kind):
             store.save(kind, TR.fit_model(kind, train, feats, settings))
+
+        with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+            list(pool.map(fit, missing))
     return store
 
 
@@ -393,22 +437,29 @@ def model_reload_check(spark, data_dir):
 
 
 def season_backtest(spark, data_dir):
-    """Train the boosted model on earlier seasons and test on each later one."""
+    """Train the boosted model on earlier seasons and test on each later one.
+
+    The per-season fits are independent and run concurrently.
+    """
     work_root(spark)
     rows = model_rows(_matchups(spark, data_dir)).checkpoint(eager=True)
     seasons = sorted(r["season"] for r in rows.select("season").distinct().collect())
-    out = []
-    for y in seasons[1:]:
+
+    def one(y):
         train = rows.where(F.col("season") < y)
         test = rows.where(F.col("season") == y)
         model = TR.fit_model("boosted", train, FT.FULL_FEATURES, QUERY_SETTINGS)
         scored = TR.holdout_scores(model, test)
-        out.append(scored.agg(
-            F.lit(y).cast("int").alias("season"), F.lit(train.count()).cast("long").alias("n_train"),
+        n_train = train.count()
+        return scored.agg(
+            F.lit(y).cast("int").alias("season"), F.lit(n_train).cast("long").alias("n_train"),
             F.count(F.lit(1)).alias("n_test"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
             F.avg(F.col("label").cast("double")).alias("home_share"),
-        ))
+        ).checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(one, seasons[1:]))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

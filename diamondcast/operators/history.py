@@ -140,7 +140,8 @@ def team_rows(teamstats: DataFrame) -> DataFrame:
     )
 
 
-def team_game_features(teamstats: DataFrame, pitching: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def team_game_features(teamstats: DataFrame, pitching: DataFrame | None, keep: Sequence[str] = (),
+                       starts: DataFrame | None = None) -> DataFrame:
     """Pre-game form of every team row.
 
     Each team row is joined to its starts on (trimmed gid, team); a row with no
@@ -151,11 +152,13 @@ def team_game_features(teamstats: DataFrame, pitching: DataFrame, keep: Sequence
     and the win rate so far (0.5 before the opener).
 
     ``keep`` names other teamstats columns to carry through unchanged.
+    ``starts`` may give an already computed :func:`starter_form` table in
+    place of ``pitching``.
     A team-season holds one schedule's games, so this window is bounded no
     matter how many circuits the tables hold.
     """
     rows = team_rows(teamstats)
-    starts = starter_form(pitching).select(
+    starts = (starter_form(pitching) if starts is None else starts).select(
         F.col("gid").alias("_sgid"), F.col("team").alias("_steam"), "starter_id", "sp_era", "sp_whip"
     )
     joined = rows.join(

@@ -130,9 +130,21 @@ def scaling_table(spark: SparkSession, stats) -> DataFrame:
 # ---------------------------------------------------------------- fitting
 
 
+# Partitions of the training rows; fixed so that a refit sees the same rows
+# in the same partitions and order.
+TRAIN_PARTITIONS = 16
+
+
 def fit_model(kind: str, train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings(),
-              label: str = "label") -> PipelineModel:
-    """Fit one classifier kind on ``train`` and return it as a pipeline."""
+              label: str = "label", key: str = "row_key") -> PipelineModel:
+    """Fit one classifier kind on ``train`` and return it as a pipeline.
+
+    Row sampling in Spark's tree learners is seeded per partition, so the rows
+    are first hash-partitioned on their unique ``key`` and sorted within each
+    partition: the same seed and rows then give the same model on any run.
+    """
+    if key in train.columns:
+        train = train.repartition(TRAIN_PARTITIONS, key).sortWithinPartitions(key)
     data = train.select(*features, F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if kind == "boosted":

@@ -38,18 +38,26 @@ def local_session(app: str = "diamondcast", cores: int | str = "*", **conf: str)
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and models of this session.
 
-    It is the session's checkpoint folder. A session without one gets a new
-    private folder, which is then also set as its checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir`` (Spark puts
+    each context's checkpoints in a sub-folder of it). A session without one,
+    a local run, gets a folder in the machine's temporary directory, which is
+    then also set as its checkpoint folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    root = tempfile.mkdtemp(prefix="diamondcast-")
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    # One folder per machine and user, so stored models and tables of earlier
+    # local runs stay reusable.
+    root = os.path.join(tempfile.gettempdir(), f"diamondcast-work-{os.getuid()}")
+    os.makedirs(root, exist_ok=True)
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
