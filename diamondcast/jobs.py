@@ -458,7 +458,8 @@ def season_backtest(spark, data_dir):
             F.avg(F.col("label").cast("double")).alias("home_share"),
         ).checkpoint(eager=True)
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # Each fit is a long series of small jobs, so all seasons train side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(seasons) - 1)) as pool:
         out = list(pool.map(one, seasons[1:]))
     res = out[0]
     for o in out[1:]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from diamondcast.operators import history as H
+from diamondcast.session import work_root
 
 
 def split_sides(rows: DataFrame, side_col: str = "side") -> tuple[DataFrame, DataFrame]:
@@ -27,8 +28,22 @@ def split_sides(rows: DataFrame, side_col: str = "side") -> tuple[DataFrame, Dat
 
 
 def pair_sides(rows: DataFrame, key: str = "gid", side_col: str = "side") -> DataFrame:
-    home, vis = split_sides(rows, side_col)
-    return home.join(vis, home[f"home_{key}"] == vis[f"vis_{key}"], "inner")
+    """Join each game's home rows to its visitor rows.
+
+    The rows are hash-partitioned on the game id once and joined with
+    themselves; the side test names both sides (``a.side || b.side = 'hv'``),
+    so the optimizer cannot push a different filter into each side. Both join
+    inputs are then the same exchange, Spark reuses its shuffle output, and
+    the upstream windows run once instead of once per side.
+    """
+    shared = rows.repartition(key)
+    a, b = shared.alias("a"), shared.alias("b")
+    both = F.concat(F.col(f"a.{side_col}"), F.col(f"b.{side_col}")) == F.lit("hv")
+    joined = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & both, "inner")
+    return joined.select(
+        *[F.col(f"a.{c}").alias(f"home_{c}") for c in rows.columns],
+        *[F.col(f"b.{c}").alias(f"vis_{c}") for c in rows.columns],
+    )
 
 
 def matchup_pairs(teamstats: DataFrame) -> DataFrame:
@@ -56,17 +71,26 @@ MATCHUP_COLUMNS = [
 ]
 
 
-def build_matchups(teamstats: DataFrame, pitching: DataFrame, passthrough: bool = False) -> DataFrame:
+def build_matchups(teamstats: DataFrame, pitching: DataFrame, passthrough: bool = False,
+                   materialize: bool = True) -> DataFrame:
     """One pre-game feature row per home/visitor pair of every game.
 
     With ``passthrough``, every other teamstats column is carried under both
-    prefixes after the feature columns.
+    prefixes after the feature columns. With ``materialize`` the per-team
+    features are checkpointed before pairing.
     """
     extra: Sequence[str] = []
     if passthrough:
         used = {"gid", "team", "date", "vishome", "win", "loaded_at"}
         extra = [c for c in teamstats.columns if c not in used]
     feats = H.team_game_features(teamstats, pitching, keep=extra)
+    if materialize:
+        # Each join side would otherwise re-run the upstream windows (column
+        # pruning makes the two sides' plans differ, so Spark cannot reuse
+        # one shuffle); a reliable checkpoint in the shared folder computes
+        # them once and cuts the lineage.
+        work_root(feats.sparkSession)
+        feats = feats.checkpoint(eager=True)
     paired = pair_sides(feats)
     tail = [f"home_{c}" for c in extra] + [f"vis_{c}" for c in extra]
     return paired.select(*MATCHUP_COLUMNS, *tail)
