@@ -161,7 +161,7 @@ SELECT home_gid AS gid, home_season AS season, {', '.join(e[k] for k in TEAM_FEA
     return diffs, full, team
 
 
-# Reference SQL: differentials, 17-feature table and 15-feature table.
+# Plain SQL restating differentials, 17-feature table and 15-feature table.
 MATCHUP_DIFFERENTIALS_SQL, MODEL_FEATURE_TABLE_SQL, TEAM_ONLY_FEATURE_TABLE_SQL = _sql()
 
 
@@ -191,5 +191,5 @@ SELECT request_id, {cols} FROM x
 """
 
 
-# Reference SQL: 17 features of every requested pair.
+# Plain SQL restating 17 features of every requested pair.
 REQUEST_FEATURES_SQL = _request_sql()

@@ -263,7 +263,7 @@ FROM j
 """
 
 
-# Reference SQL: pre-game career ERA and WHIP of every start.
+# Plain SQL restating pre-game career ERA and WHIP of every start.
 STARTER_FORM_SQL = _starter_form_sql()
-# Reference SQL: pre-game form of every team row.
+# Plain SQL restating pre-game form of every team row.
 TEAM_GAME_FEATURES_SQL = _team_game_features_sql()

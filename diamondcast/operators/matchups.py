@@ -173,6 +173,6 @@ HAVING NOT bool_or(coalesce(side = 'h', false)) OR NOT bool_or(coalesce(side = '
     return pairs, build, log, one_sided
 
 
-# Reference SQL: home/visitor row pairs of every game; the stored matchups
+# Plain SQL restating home/visitor row pairs of every game; the stored matchups
 # table; its long form; games missing a side.
 MATCHUP_PAIRS_SQL, MATCHUP_FEATURE_BUILD_SQL, TEAM_GAME_LOG_SQL, ONE_SIDED_GAMES_SQL = _sql()

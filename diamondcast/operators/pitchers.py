@@ -71,5 +71,5 @@ SELECT circuit_code, season, rank, id, starts, outs FROM (
     return totals, top
 
 
-# Reference SQL: pitcher season totals with career rates; busiest starters.
+# Plain SQL restating pitcher season totals with career rates; busiest starters.
 PITCHER_SEASON_TOTALS_SQL, TOP_STARTERS_SQL = _sql()

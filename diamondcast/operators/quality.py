@@ -266,6 +266,6 @@ UNION ALL SELECT request_id, 'unknown_model' FROM r WHERE model IS NULL OR model
     return report, dup, coverage, unknown, late, validation, tokens, sides, dates
 
 
-# Reference SQL of each audit.
+# Plain SQL restating each audit.
 (INGEST_QUALITY_REPORT_SQL, DUPLICATE_TEAM_KEYS_SQL, STARTER_COVERAGE_SQL, UNKNOWN_TEAM_ROWS_SQL, LATE_ARRIVALS_SQL,
  REQUEST_VALIDATION_SQL, WIN_TOKEN_AUDIT_SQL, SIDE_FLAG_AUDIT_SQL, DATE_FORMAT_AUDIT_SQL) = _sql()

@@ -113,6 +113,6 @@ FROM t LEFT JOIN l ON t.team = l.team LEFT JOIN f ON t.team = f.team"""
     return state, five, recent, snap
 
 
-# Reference SQL: latest team state, five latest appearances, recent starter
+# Plain SQL restating latest team state, five latest appearances, recent starter
 # form and the team snapshot of the default season.
 LATEST_TEAM_STATE_SQL, LAST_FIVE_GAMES_SQL, RECENT_STARTER_FORM_SQL, TEAM_SNAPSHOT_SQL = _sql()

@@ -260,7 +260,7 @@ SELECT CAST(row_number() OVER (ORDER BY team) AS INTEGER) AS position, team, lab
     return summary, pyth, home, season_standings, ranks, seeds, top, picker
 
 
-# Reference SQL: season summary, Pythagorean comparison, home advantage,
+# Plain SQL restating season summary, Pythagorean comparison, home advantage,
 # standings, division ranks, seeds, top five, team picker list.
 (TEAM_SEASON_SUMMARY_SQL, PYTHAGOREAN_VS_ACTUAL_SQL, HOME_WIN_RATE_SQL, SEASON_STANDINGS_SQL, DIVISION_RANKS_SQL,
  PLAYOFF_SEEDS_SQL, TOP_TEAMS_SQL, TEAM_PICKER_LIST_SQL) = _sql()

@@ -83,5 +83,5 @@ SELECT {out} FROM (
 """
 
 
-# Reference SQL: newest row of every game side.
+# Plain SQL restating newest row of every game side.
 LATEST_TEAM_ROWS_SQL = _sql()

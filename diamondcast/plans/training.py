@@ -5,7 +5,7 @@ so a model trained on the 17 full features or the 15 team-only ones scores any
 table that carries those columns. Only fitted parameters ever reach the
 driver: the 34 scaling numbers and the models themselves.
 
-The reference settings (500 boosted trees of depth 4 at rate 0.01; 100 forest
+The specified settings (500 boosted trees of depth 4 at rate 0.01; 100 forest
 trees of depth 10; a 64-32-16 network trained 20 epochs in batches of 32 with
 dropout) map onto Spark ML as follows:
 
@@ -42,7 +42,7 @@ MODEL_KINDS = ("boosted", "forest", "neural")
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Training settings; the defaults are the reference's."""
+    """Training settings; the defaults are the specified ones."""
 
     gbt_trees: int = 500
     gbt_depth: int = 4
@@ -243,7 +243,7 @@ class ModelStore:
 
 
 def holdout_sql(rows_sql: str, key: str, fraction: float = 0.02, seed: int = 42) -> str:
-    """Reference SQL of :func:`stratified_holdout` over the rows of ``rows_sql``."""
+    """Plain SQL restating :func:`stratified_holdout` over the rows of ``rows_sql``."""
     return f"""
 SELECT * EXCLUDE (_k, _h, _r, _c), _r <= ceil({fraction!r}e0 * _c) AS is_test FROM (
   SELECT *, row_number() OVER (PARTITION BY label ORDER BY _h, _k) AS _r, count(*) OVER (PARTITION BY label) AS _c

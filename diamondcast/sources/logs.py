@@ -142,5 +142,5 @@ FROM pitching
     return team, pitch
 
 
-# Reference SQL: typed team rows; typed pitcher appearances.
+# Plain SQL restating typed team rows; typed pitcher appearances.
 TEAMSTATS_INGEST_SQL, PITCHING_INGEST_SQL = _sql()

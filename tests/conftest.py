@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from diamondcast.session import local_session  # noqa: E402
+from diamondcast.session import local_session
 
 TABLES = ["teamstats", "pitching", "circuits", "team_names", "requests", "bracket_slots"]
 
