@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from diamondcast.operators import upsert as UP
 from diamondcast.plans import scoring as SCO
 from diamondcast.plans import simulation as SIM
 from diamondcast.plans import training as TR
-from diamondcast.session import local_path, new_work_dir, work_root
+from diamondcast.session import local_path, new_work_dir, path_exists, publish, remove_own, work_root
 from diamondcast.sources import circuits as CI
 from diamondcast.sources import logs as L
 from diamondcast.streaming import live as LV
@@ -47,12 +48,36 @@ def _teams(spark, data_dir) -> DataFrame:
     return CI.circuit_teams(_t(spark, data_dir, "circuits"))
 
 
+def _code_key(*modules) -> str:
+    parts = []
+    for mod in modules:
+        with open(mod.__file__, "rb") as f:
+            parts.append(hashlib.sha1(f.read()).hexdigest())
+    return _key(*parts)
+
+
+def stored_matchups(spark, data_dir) -> DataFrame:
+    """The matchups table of ``data_dir``, built and stored on first use.
+
+    Like any feature store, the table is written once, partitioned by home
+    season, under the shared work folder, keyed by the input files and by the
+    code that defines it; every later job on the same tables reads it instead
+    of rebuilding the pre-game windows.
+    """
+    key = _key(_fingerprint(data_dir), _code_key(H, M, C, L))
+    path = f"{work_root(spark)}/matchups-{key}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        built = M.build_matchups(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"))
+        tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
+        L.write_by_season(built, tmp, "home_season")
+        if not publish(spark, tmp, path):
+            # Another job stored the same table first; its copy is used.
+            remove_own(spark, tmp)
+    return spark.read.parquet(path).select(*M.MATCHUP_COLUMNS)
+
+
 def _matchups(spark, data_dir, materialize: bool = False) -> DataFrame:
-    m = M.build_matchups(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"))
-    if materialize:
-        work_root(spark)
-        m = m.checkpoint(eager=True)
-    return m
+    return stored_matchups(spark, data_dir)
 
 
 def _pairs(spark, data_dir) -> DataFrame:

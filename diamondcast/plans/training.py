@@ -22,7 +22,6 @@ dropout) map onto Spark ML as follows:
 from __future__ import annotations
 
 import math
-import os
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -37,6 +36,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from diamondcast.session import path_exists
+
 MODEL_KINDS = ("boosted", "forest", "neural")
 
 
@@ -226,15 +227,8 @@ class ModelStore:
         model.write().overwrite().save(self.path(kind))
 
     def exists(self, kind: str) -> bool:
-        p = self.path(kind)
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if "://" in local:
-            try:
-                PipelineModel.load(p)
-                return True
-            except Exception:
-                return False
-        return os.path.isdir(os.path.join(local, "metadata"))
+        spark = SparkSession.getActiveSession()
+        return path_exists(spark, f"{self.path(kind)}/metadata")
 
     def load(self, kind: str) -> PipelineModel:
         if not self.exists(kind):

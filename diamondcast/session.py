@@ -72,3 +72,30 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def publish(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename the folder ``src`` to ``dst``; False when ``dst`` already exists."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if fs.exists(d):
+        return False
+    return bool(fs.rename(s, d))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
