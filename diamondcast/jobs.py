@@ -76,7 +76,7 @@ def stored_matchups(spark, data_dir) -> DataFrame:
     return spark.read.parquet(path).select(*M.MATCHUP_COLUMNS)
 
 
-def _matchups(spark, data_dir, materialize: bool = False) -> DataFrame:
+def _matchups(spark, data_dir) -> DataFrame:
     return stored_matchups(spark, data_dir)
 
 
@@ -194,7 +194,7 @@ def recent_starter_form(spark, data_dir):
 
 
 def team_snapshot(spark, data_dir):
-    return SN.team_snapshot(_matchups(spark, data_dir, materialize=True), SEASON)
+    return SN.team_snapshot(_matchups(spark, data_dir), SEASON)
 
 
 # ------------------------------------------------------------ pairs and schedule
@@ -216,7 +216,7 @@ def request_relations(spark, data_dir):
 
 
 def request_features(spark, data_dir):
-    snap = SN.team_snapshot(_matchups(spark, data_dir, materialize=True), SEASON)
+    snap = SN.team_snapshot(_matchups(spark, data_dir), SEASON)
     return FT.request_features(_t(spark, data_dir, "requests"), snap)
 
 
@@ -440,10 +440,16 @@ def team_only_model_training(spark, data_dir):
 
 
 def model_reload_check(spark, data_dir):
-    """Save, reload in a new session and compare the holdout scores."""
+    """Save each model, reload it, score the holdout in a new session and compare.
+
+    The new session's scores come back through storage, so the comparison
+    sees exactly what a separate scoring job would produce.
+    """
     store = model_store(spark, data_dir)
     test = holdout_rows(spark, data_dir).where("is_test")
     other = spark.newSession()
+    test_path = new_work_dir(spark, "reload-test-rows")
+    test.write.mode("overwrite").parquet(test_path)
     out = None
     for kind in TR.MODEL_KINDS:
         model = store.load(kind)
@@ -451,7 +457,9 @@ def model_reload_check(spark, data_dir):
         TR.ModelStore(copy_dir).save(kind, model)
         reloaded = TR.ModelStore(copy_dir).load(kind)
         a = TR.score(model, test, "p_a").select("row_key", "p_a")
-        b = TR.score(reloaded, other.createDataFrame(test.rdd, test.schema), "p_b").select("row_key", "p_b")
+        b_path = new_work_dir(spark, f"reload-scores-{kind}")
+        TR.score(reloaded, other.read.parquet(test_path), "p_b").select("row_key", "p_b").write.parquet(b_path)
+        b = spark.read.parquet(b_path)
         cmp = a.join(b, "row_key", "full_outer").agg(
             F.lit(kind).alias("model"), F.count(F.lit(1)).alias("rows"),
             F.sum((~F.col("p_a").eqNullSafe(F.col("p_b"))).cast("long")).alias("mismatches"),
@@ -495,7 +503,7 @@ def season_backtest(spark, data_dir):
 
 
 def _snapshot(spark, data_dir):
-    return SN.team_snapshot(_matchups(spark, data_dir, materialize=True), SEASON)
+    return SN.team_snapshot(_matchups(spark, data_dir), SEASON)
 
 
 def schedule_win_probabilities(spark, data_dir):
