@@ -349,8 +349,8 @@ def holdout_rows(spark, data_dir, team_only: bool = False) -> DataFrame:
     return TR.stratified_holdout(rows, "row_key", fraction=0.02, seed=SEED).checkpoint(eager=True)
 
 
-# Bumped whenever features or model pipelines change meaning, so stored
-# models of an older layout are never reused.
+# Part of the model store key, with the code of the feature and training
+# modules, so stored models of an older layout are never reused.
 MODEL_LAYOUT = 2
 
 
@@ -378,7 +378,7 @@ def model_store(spark, data_dir, team_only: bool = False, settings: TR.ModelSett
     Missing kinds are fitted concurrently: each fit is a series of small
     Spark jobs, and running the kinds side by side keeps the cluster busy.
     """
-    key = _key(_fingerprint(data_dir), team_only, settings, MODEL_LAYOUT)
+    key = _key(_fingerprint(data_dir), team_only, settings, MODEL_LAYOUT, _code_key(H, M, C, L, FT, TR))
     store = TR.ModelStore(f"{work_root(spark)}/models-{key}")
     missing = [k for k in TR.MODEL_KINDS if not store.exists(k)]
     if missing:

@@ -22,6 +22,7 @@ dropout) map onto Spark ML as follows:
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -36,7 +37,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diamondcast.session import path_exists
+from diamondcast.session import path_exists, publish, remove_own
 
 MODEL_KINDS = ("boosted", "forest", "neural")
 
@@ -224,7 +225,16 @@ class ModelStore:
         return f"{self.root}/{kind}"
 
     def save(self, kind: str, model: PipelineModel) -> None:
-        model.write().overwrite().save(self.path(kind))
+        """Write the model beside its final place, then rename it there.
+
+        A reader therefore never sees a half-written model. When another run
+        stored the same kind first, its copy is kept and this one removed.
+        """
+        spark = SparkSession.getActiveSession()
+        tmp = f"{self.path(kind)}.tmp-{uuid.uuid4().hex[:12]}"
+        model.write().overwrite().save(tmp)
+        if not publish(spark, tmp, self.path(kind)):
+            remove_own(spark, tmp)
 
     def exists(self, kind: str) -> bool:
         spark = SparkSession.getActiveSession()
