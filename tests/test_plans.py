@@ -25,3 +25,11 @@ def test_starter_filter_reaches_the_scan(spark, small_dir):
 def test_summary_reads_only_needed_columns(spark, small_dir):
     p = plan(jobs.team_season_summary(spark, small_dir))
     assert "comment" not in p.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_downstream_jobs_read_the_stored_matchups(spark, small_dir):
+    first = jobs.stored_matchups(spark, small_dir)
+    again = jobs.model_feature_table(spark, small_dir)
+    p = plan(again)
+    assert "Window" not in p and "matchups-" in p
+    assert again.count() == first.count()
