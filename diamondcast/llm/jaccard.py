@@ -4,8 +4,8 @@ A document is the set of its distinct word shingles; two documents link when
 their Jaccard distance is at most a radius. The join is exact:
 
 1. Every document enters the regions of its rarest shingles. Linked documents
-   share one of these, so every link lies inside a region; documents in no
-   common region are at a distance the radius can't bridge.
+   share a known number of these, so every link lies inside a region, and
+   documents that share fewer with all others are done.
 2. Each region elects a pivot document, and all its members' distances to the
    pivot are computed. Members within the radius link to the pivot, which also
    connects them with each other.
@@ -43,6 +43,8 @@ _BLOCK = 1 << 12
 # Shingles that one task may hold of a ring, and rounds of new pivots before blocks.
 TASK_SHINGLES = 2_000_000
 ROUNDS = 4
+# Rows of keys that may be sent to every task; beyond it joins shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def shingle_sets(column: pa.Array, n: int = WORDS) -> Iterator[np.ndarray]:
@@ -108,15 +110,20 @@ def shingle_levels(docs: DataFrame, text_col: str, n: int) -> np.ndarray:
     return levels.reshape(-1)
 
 
+def _least_shared(size: int):
+    """Rare shingles that a set shares with any set it links with."""
+    return 1 + size // 20
+
+
 def rare_shingles(s: np.ndarray, levels: np.ndarray, similarity: int) -> np.ndarray:
-    """The rarest shingles of a set, enough that any linked set shares one.
+    """The rarest shingles of a set, enough to share ``_least_shared`` with any linked set.
 
     A linked set holds at least ``similarity`` percent of the shingles, so it
-    can't miss more than the rest.
+    misses no more than the rest of them.
     """
-    take = len(s) + 1 - -(-similarity * len(s) // 100)
+    missed = len(s) - -(-similarity * len(s) // 100)
     order = np.lexsort((s, levels[_bucket(s)]))
-    return s[order[:take]]
+    return s[order[: missed + _least_shared(len(s))]]
 
 
 def _sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: int) -> DataFrame:
@@ -156,8 +163,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, n
             })
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = wanted.join(texts, "doc_id").select("set_key", "text")
-    return found.mapInArrow(read, "set_key long, shingles array<long>").dropDuplicates(["set_key"])
+    found = texts.join(_sent(wanted), "doc_id").select("set_key", "text")
+    return found.mapInArrow(read, "set_key long, shingles array<long>")
 
 
 # ---------------------------------------------------------------- inside one task
@@ -233,6 +240,27 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _sent(keys: DataFrame) -> DataFrame:
+    """Send a table of keys to all tasks if it is small enough."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def _regions(described: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Members (region, set_key) of all regions that can hold links, and one document of each member."""
+    postings = described.select("set_key", F.explode("rare").alias("region"))
+    regions = _stored(postings.groupBy("region").agg(
+        F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("rows"),
+    ).where("low != high"), f"{path}/regions")
+    couples = regions.where("rows = 2").select("region", F.explode(F.array("low", "high")).alias("set_key"))
+    crowds = postings.join(_sent(regions.where("rows > 2").select("region")), "region").select("region", "set_key")
+    members = _stored(couples.union(crowds.distinct()), f"{path}/members")
+    sets = described.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    enough = members.groupBy("set_key").count().join(sets, "set_key").where("count >= 1 + floor(size / 20)")
+    wanted = _stored(enough.select("set_key", "doc_id"), f"{path}/wanted")
+    return members.join(_sent(wanted.select("set_key")), "set_key"), wanted
+
+
 def _pivot_round(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """Distance of every region member to its region's pivot.
 
@@ -316,12 +344,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark: SparkSession = docs.sparkSession
     path = new_work_dir(spark, "jaccard")
     described = _stored(_sets(docs, id_col, text_col, n, similarity), f"{path}/sets")
-    members = described.select("set_key", F.explode("rare").alias("region"))
-    shared = members.groupBy("region").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high"))
-    members = _stored(members.join(shared.where("low != high").select("region"), "region").distinct(),
-                      f"{path}/members")
-    wanted = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")).join(
-        members.select("set_key").distinct(), "set_key")
+    members, wanted = _regions(described, path)
     sets = _stored(_full_sets(docs, wanted, id_col, text_col, n), f"{path}/shingles")
     links = _stored(similar_sets(members, sets, path, similarity, task_shingles), f"{path}/links")
     roots = components(links).select(F.col("key").alias("set_key"), "root")
