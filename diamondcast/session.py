@@ -22,6 +22,7 @@ _LOCAL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
