@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,9 +139,15 @@ class Codec:
             "token": np.frombuffer(b"".join(packed), "<u4").astype(np.int32),
         }))
         found = self.con.sql(DECODE_SQL).to_arrow_table()
+        # The pieces lie one after the other in memory, so a text is one stretch of it.
+        lists = found["pieces"].combine_chunks()
+        pieces = lists.values.cast(pa.large_binary())
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy())])
+        data = pieces.buffers()[2]
+        bounds = ends[np.asarray(lists.offsets)].tolist()
         out = [b""] * len(packed)
-        for text, pieces in zip(found["text"].to_pylist(), found["pieces"].to_pylist(), strict=True):
-            out[text] = b"".join(pieces)
+        for text, start, end in zip(found["text"].to_pylist(), bounds, bounds[1:], strict=False):
+            out[text] = data[start:end].to_pybytes()
         return out
 
 

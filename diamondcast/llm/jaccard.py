@@ -261,17 +261,19 @@ def _regions(described: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return members.join(_sent(wanted.select("set_key")), "set_key"), wanted
 
 
-def _pivot_round(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+def _pivot_round(members: DataFrame, sets: DataFrame, similarity: int, path: str) -> DataFrame:
     """Distance of every region member to its region's pivot.
 
     ``members`` has (region, set_key). Regions that elect the same pivot become
     one. Returns (pivot, set_key, size, ring, linked), the pivot itself left out.
     """
     pivots = members.groupBy("region").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("other"))
-    pairs = members.join(pivots.where("pivot != other"), "region").where("set_key != pivot").select(
-        "pivot", "set_key").distinct()
-    own = sets.select(F.col("set_key").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    both = pairs.join(own, "pivot").join(sets, "set_key")
+    pairs = _stored(members.join(pivots.where("pivot != other"), "region").where("set_key != pivot").select(
+        "pivot", "set_key").distinct(), path)
+    centres = pairs.select(F.col("pivot").alias("set_key")).distinct()
+    own = sets.join(_sent(centres), "set_key").select(
+        F.col("set_key").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    both = sets.join(_sent(pairs), "set_key").join(own, "pivot")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles"))
     sized = both.select("pivot", "set_key", F.size("shingles").alias("size"), shared.alias("shared"),
                         (F.size("shingles") + F.size("pivot_shingles")).alias("total"))
@@ -313,7 +315,8 @@ def similar_sets(members: DataFrame, sets: DataFrame, path: str, similarity: int
     """Links (a, b) that connect all sets within reach inside the given regions."""
     links, small = [], []
     for level in range(rounds):
-        distances = _stored(_pivot_round(members, sets, similarity), f"{path}/distances-{level}")
+        distances = _stored(_pivot_round(members, sets, similarity, f"{path}/pairs-{level}"),
+                            f"{path}/distances-{level}")
         links.append(distances.where("linked").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")))
         rings = _stored(_rings(distances), f"{path}/rings-{level}")
         small.append(rings.where(F.col("shingles") <= task_shingles))
@@ -325,7 +328,7 @@ def similar_sets(members: DataFrame, sets: DataFrame, path: str, similarity: int
     rings = small[0]
     for more in small[1:]:
         rings = rings.unionByName(more)
-    dealt = _in_blocks(rings, task_shingles).join(sets, "set_key")
+    dealt = sets.join(_sent(_in_blocks(rings, task_shingles)), "set_key")
     found = dealt.groupBy("region", "i", "j").applyInArrow(_join_ring(similarity), "a long, b long")
     for more in links:
         found = found.union(more)
