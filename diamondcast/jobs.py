@@ -9,8 +9,6 @@ the session's shared work folder (see :mod:`diamondcast.session`).
 from __future__ import annotations
 
 import hashlib
-import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +29,7 @@ from diamondcast.operators import upsert as UP
 from diamondcast.plans import scoring as SCO
 from diamondcast.plans import simulation as SIM
 from diamondcast.plans import training as TR
-from diamondcast.session import local_path, new_work_dir, path_exists, publish, remove_own, work_root
+from diamondcast.session import Versions, file_marks, new_work_dir, path_exists, work_root
 from diamondcast.sources import circuits as CI
 from diamondcast.sources import logs as L
 from diamondcast.streaming import live as LV
@@ -48,36 +46,49 @@ def _teams(spark, data_dir) -> DataFrame:
     return CI.circuit_teams(_t(spark, data_dir, "circuits"))
 
 
-def _code_key(*modules) -> str:
-    parts = []
-    for mod in modules:
-        with open(mod.__file__, "rb") as f:
-            parts.append(hashlib.sha1(f.read()).hexdigest())
-    return _key(*parts)
+# Part of every stored table's key; raised when what the table holds changes.
+MATCHUP_LAYOUT = 4
 
 
-def stored_matchups(spark, data_dir) -> DataFrame:
+def _log(spark, data_dir, name) -> DataFrame:
+    """A delivered log with all its known columns; empty if it wasn't delivered."""
+    schema = L.SCHEMAS[name]
+    if not path_exists(spark, f"{data_dir.rstrip('/')}/{name}.parquet"):
+        return spark.createDataFrame([], schema)
+    log = _t(spark, data_dir, name)
+    return log if {f.name for f in schema} <= set(log.columns) else L.conform(log, schema)
+
+
+def _build_matchups(spark, data_dir, materialize: bool = True) -> DataFrame:
+    return M.build_matchups(_log(spark, data_dir, "teamstats"), _log(spark, data_dir, "pitching"),
+                            passthrough=True, materialize=materialize)
+
+
+def _matchup_versions(spark, data_dir) -> Versions:
+    key = _key(_fingerprint(spark, data_dir), MATCHUP_LAYOUT)
+    return Versions(spark, f"{work_root(spark)}/matchups-{key}")
+
+
+def stored_matchups(spark, data_dir, rebuild: bool = False) -> DataFrame:
     """The matchups table of ``data_dir``, built and stored on first use.
 
     Like any feature store, the table is written once, partitioned by home
-    season, under the shared work folder, keyed by the input files and by the
-    code that defines it; every later job on the same tables reads it instead
-    of rebuilding the pre-game windows.
+    season, under the shared work folder, keyed by the input files; every later
+    job on the same tables reads it instead of rebuilding the pre-game windows.
+    ``rebuild`` replaces the stored table. It is empty when no game pairs up.
     """
-    key = _key(_fingerprint(data_dir), _code_key(H, M, C, L))
-    path = f"{work_root(spark)}/matchups-{key}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        built = M.build_matchups(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"))
-        tmp = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
-        L.write_by_season(built, tmp, "home_season")
-        if not publish(spark, tmp, path):
-            # Another job stored the same table first; its copy is used.
-            remove_own(spark, tmp)
-    return spark.read.parquet(path).select(*M.MATCHUP_COLUMNS)
+    versions = _matchup_versions(spark, data_dir)
+    path = versions.latest()
+    if rebuild or path is None:
+        path = versions.new()
+        L.write_by_season(_build_matchups(spark, data_dir), path, "home_season")
+        versions.publish(path)
+    schema = _build_matchups(spark, data_dir, materialize=False).schema
+    return spark.read.schema(schema).parquet(path)
 
 
 def _matchups(spark, data_dir) -> DataFrame:
-    return stored_matchups(spark, data_dir)
+    return stored_matchups(spark, data_dir).select(*M.MATCHUP_COLUMNS)
 
 
 def _pairs(spark, data_dir) -> DataFrame:
@@ -116,15 +127,8 @@ def team_game_log(spark, data_dir):
 
 
 def matchup_feature_build(spark, data_dir):
-    """Build the matchups table, store it partitioned by home season, read it back."""
-    out = new_work_dir(spark, "matchups")
-    stored = store_matchups(
-        M.build_matchups(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"), passthrough=True), out
-    )
-    if stored is None:
-        return spark.createDataFrame([], M.build_matchups(
-            _t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching")).schema)
-    return stored.select(*M.MATCHUP_COLUMNS)
+    """Build the matchups table, replace the stored one and read it back."""
+    return stored_matchups(spark, data_dir, rebuild=True).select(*M.MATCHUP_COLUMNS)
 
 
 def incremental_matchup_refresh(spark, data_dir):
@@ -137,14 +141,6 @@ def incremental_matchup_refresh(spark, data_dir):
                                new_work_dir(spark, "refresh"))
 
 
-def store_matchups(matchups: DataFrame, path: str) -> DataFrame | None:
-    """Replace the stored matchups table at ``path``; nothing is written when no game pairs up."""
-    if matchups.isEmpty():
-        return None
-    L.write_by_season(matchups, path, "home_season")
-    return matchups.sparkSession.read.parquet(path)
-
-
 def pitcher_season_totals(spark, data_dir):
     return PI.pitcher_season_totals(_t(spark, data_dir, "pitching"))
 
@@ -349,25 +345,14 @@ def holdout_rows(spark, data_dir, team_only: bool = False) -> DataFrame:
     return TR.stratified_holdout(rows, "row_key", fraction=0.02, seed=SEED).checkpoint(eager=True)
 
 
-# Part of the model store key, with the code of the feature and training
-# modules, so stored models of an older layout are never reused.
-MODEL_LAYOUT = 2
+# Part of the model store key, raised when features or training change.
+MODEL_LAYOUT = 3
 
 
-def _fingerprint(data_dir: str) -> str:
-    """Names, sizes and change times of the log files, for local folders."""
-    parts = [data_dir]
-    for name in ("teamstats", "pitching"):
-        root = local_path(f"{data_dir.rstrip('/')}/{name}.parquet")
-        if os.path.isfile(root):
-            st = os.stat(root)
-            parts.append(f"{name}:{st.st_size}:{st.st_mtime_ns}")
-        elif os.path.isdir(root):
-            for dirpath, _, files in sorted(os.walk(root)):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(dirpath, f))
-                    parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
-    return _key(*parts)
+def _fingerprint(spark, data_dir: str) -> str:
+    """Names, sizes and change times of the log files."""
+    logs = [file_marks(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in ("teamstats", "pitching")]
+    return _key(data_dir, *logs)
 
 
 def model_store(spark, data_dir, team_only: bool = False, settings: TR.ModelSettings = QUERY_SETTINGS):
@@ -378,8 +363,8 @@ def model_store(spark, data_dir, team_only: bool = False, settings: TR.ModelSett
     Missing kinds are fitted concurrently: each fit is a series of small
     Spark jobs, and running the kinds side by side keeps the cluster busy.
     """
-    key = _key(_fingerprint(data_dir), team_only, settings, MODEL_LAYOUT, _code_key(H, M, C, L, FT, TR))
-    store = TR.ModelStore(f"{work_root(spark)}/models-{key}")
+    key = _key(_fingerprint(spark, data_dir), team_only, settings, MODEL_LAYOUT, MATCHUP_LAYOUT)
+    store = TR.ModelStore(spark, f"{work_root(spark)}/models-{key}")
     missing = [k for k in TR.MODEL_KINDS if not store.exists(k)]
     if missing:
         rows = holdout_rows(spark, data_dir, team_only)
@@ -454,8 +439,8 @@ def model_reload_check(spark, data_dir):
     for kind in TR.MODEL_KINDS:
         model = store.load(kind)
         copy_dir = new_work_dir(spark, f"reload-{kind}")
-        TR.ModelStore(copy_dir).save(kind, model)
-        reloaded = TR.ModelStore(copy_dir).load(kind)
+        TR.ModelStore(spark, copy_dir).save(kind, model)
+        reloaded = TR.ModelStore(other, copy_dir).load(kind)
         a = TR.score(model, test, "p_a").select("row_key", "p_a")
         b_path = new_work_dir(spark, f"reload-scores-{kind}")
         TR.score(reloaded, other.read.parquet(test_path), "p_b").select("row_key", "p_b").write.parquet(b_path)
@@ -468,6 +453,10 @@ def model_reload_check(spark, data_dir):
     return out
 
 
+# Seasons that train at the same time, each with its own copy of the rows in memory.
+BACKTEST_FITS = 6
+
+
 def season_backtest(spark, data_dir):
     """Train the boosted model on earlier seasons and test on each later one.
 
@@ -490,8 +479,8 @@ def season_backtest(spark, data_dir):
             F.avg(F.col("label").cast("double")).alias("home_share"),
         ).checkpoint(eager=True)
 
-    # Each fit is a long series of small jobs, so all seasons train side by side.
-    with ThreadPoolExecutor(max_workers=max(1, len(seasons) - 1)) as pool:
+    # Each fit is a long series of small jobs, so some seasons train side by side.
+    with ThreadPoolExecutor(max_workers=BACKTEST_FITS) as pool:
         out = list(pool.map(one, seasons[1:]))
     res = out[0]
     for o in out[1:]:

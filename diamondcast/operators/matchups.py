@@ -17,16 +17,6 @@ from diamondcast.operators import history as H
 from diamondcast.session import work_root
 
 
-def split_sides(rows: DataFrame, side_col: str = "side") -> tuple[DataFrame, DataFrame]:
-    """Home and visitor rows, every column prefixed with ``home_`` / ``vis_``."""
-    home = rows.where(F.col(side_col) == "h")
-    vis = rows.where(F.col(side_col) == "v")
-    return (
-        home.select(*[F.col(c).alias(f"home_{c}") for c in rows.columns]),
-        vis.select(*[F.col(c).alias(f"vis_{c}") for c in rows.columns]),
-    )
-
-
 def pair_sides(rows: DataFrame, key: str = "gid", side_col: str = "side") -> DataFrame:
     """Join each game's home rows to its visitor rows.
 
@@ -81,7 +71,7 @@ def build_matchups(teamstats: DataFrame, pitching: DataFrame, passthrough: bool
     """
     extra: Sequence[str] = []
     if passthrough:
-        used = {"gid", "team", "date", "vishome", "win", "loaded_at"}
+        used = {"gid", "team", "date"}
         extra = [c for c in teamstats.columns if c not in used]
     feats = H.team_game_features(teamstats, pitching, keep=extra)
     if materialize:

@@ -7,13 +7,11 @@ or twice, gives the same table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondcast.functions import columns as C
-from diamondcast.session import local_path
+from diamondcast.session import names_in, path_exists
 
 LATEST_COLUMNS = ["gid", "team", "opp", "date", "vishome", "win", "b_r", "b_h", "p_r", "p_er", "d_e",
                   "source_file", "loaded_at"]
@@ -43,30 +41,25 @@ class LatestRowStore:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        root = local_path(self.path)
-        if not os.path.isdir(root):
-            return []
-        out = []
-        for name in os.listdir(root):
-            if name.startswith("v") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
-                out.append(int(name[1:]))
-        return sorted(out)
+    def _versions(self, spark: SparkSession) -> list[int]:
+        return [int(n[1:]) for n in names_in(spark, self.path)
+                if n.startswith("v") and path_exists(spark, f"{self.path}/{n}/_SUCCESS")]
 
     def read(self, spark: SparkSession | None = None) -> DataFrame:
-        v = self._versions()
+        spark = spark or SparkSession.active()
+        v = self._versions(spark)
         if not v:
             raise FileNotFoundError(f"no stored version under {self.path}")
-        spark = spark or SparkSession.getActiveSession()
         return spark.read.parquet(f"{self.path}/v{v[-1]:06d}")
 
     def apply(self, delivery: DataFrame) -> DataFrame:
-        v = self._versions()
-        merged = delivery if not v else self.read(delivery.sparkSession).unionByName(
-            delivery.select(*self.read(delivery.sparkSession).columns))
-        nxt = (v[-1] + 1) if v else 1
-        latest_rows(merged).write.mode("overwrite").parquet(f"{self.path}/v{nxt:06d}")
-        return self.read(delivery.sparkSession)
+        spark = delivery.sparkSession
+        v = self._versions(spark)
+        if v:
+            stored = self.read(spark)
+            delivery = stored.unionByName(delivery.select(*stored.columns))
+        latest_rows(delivery).write.mode("overwrite").parquet(f"{self.path}/v{(v[-1] + 1) if v else 1:06d}")
+        return self.read(spark)
 
 
 def _sql():

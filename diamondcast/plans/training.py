@@ -22,7 +22,6 @@ dropout) map onto Spark ML as follows:
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -37,7 +36,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diamondcast.session import path_exists, publish, remove_own
+from diamondcast.session import Versions
 
 MODEL_KINDS = ("boosted", "forest", "neural")
 
@@ -132,9 +131,9 @@ def scaling_table(spark: SparkSession, stats) -> DataFrame:
 # ---------------------------------------------------------------- fitting
 
 
-# Partitions of the training rows; fixed so that a refit sees the same rows
-# in the same partitions and order.
-TRAIN_PARTITIONS = 16
+# Training rows in a partition. The same rows always give the same number of
+# partitions, so a refit sees them in the same order.
+PARTITION_ROWS = 100_000
 
 
 def fit_model(kind: str, train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings(),
@@ -146,7 +145,7 @@ def fit_model(kind: str, train: DataFrame, features: list[str], settings: ModelS
     partition: the same seed and rows then give the same model on any run.
     """
     if key in train.columns:
-        train = train.repartition(TRAIN_PARTITIONS, key).sortWithinPartitions(key)
+        train = train.repartition(1 + train.count() // PARTITION_ROWS, key).sortWithinPartitions(key)
     data = train.select(*features, F.col(label).cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if kind == "boosted":
@@ -214,36 +213,30 @@ def accuracy(scored: DataFrame, name: str) -> DataFrame:
 
 
 class ModelStore:
-    """Fitted models saved under one folder, one sub-folder per model kind."""
+    """Fitted models saved under one folder; a model saved again replaces the older one."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
 
-    def path(self, kind: str) -> str:
+    def _versions(self, kind: str) -> Versions:
         if kind not in MODEL_KINDS:
             raise ValueError(f"unknown model kind {kind!r}; expected one of {MODEL_KINDS}")
-        return f"{self.root}/{kind}"
+        return Versions(self.spark, f"{self.root}/{kind}")
 
     def save(self, kind: str, model: PipelineModel) -> None:
-        """Write the model beside its final place, then rename it there.
-
-        A reader therefore never sees a half-written model. When another run
-        stored the same kind first, its copy is kept and this one removed.
-        """
-        spark = SparkSession.getActiveSession()
-        tmp = f"{self.path(kind)}.tmp-{uuid.uuid4().hex[:12]}"
-        model.write().overwrite().save(tmp)
-        if not publish(spark, tmp, self.path(kind)):
-            remove_own(spark, tmp)
+        versions = self._versions(kind)
+        path = versions.new()
+        model.write().session(self.spark).save(path)
+        versions.publish(path)
 
     def exists(self, kind: str) -> bool:
-        spark = SparkSession.getActiveSession()
-        return path_exists(spark, f"{self.path(kind)}/metadata")
+        return self._versions(kind).latest() is not None
 
     def load(self, kind: str) -> PipelineModel:
-        if not self.exists(kind):
+        path = self._versions(kind).latest()
+        if path is None:
             raise FileNotFoundError(f"no saved '{kind}' model under {self.root}")
-        return PipelineModel.load(self.path(kind))
+        return PipelineModel.read().session(self.spark).load(path)
 
 
 def holdout_sql(rows_sql: str, key: str, fraction: float = 0.02, seed: int = 42) -> str:

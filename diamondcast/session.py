@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,8 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     # One folder per machine and user, so stored models and tables of earlier
     # local runs stay reusable.
     root = os.path.join(tempfile.gettempdir(), f"diamondcast-work-{os.getuid()}")
@@ -66,18 +69,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
-
-
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -87,16 +80,46 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename the folder ``src`` to ``dst``; False when ``dst`` already exists."""
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        return False
-    return bool(fs.rename(s, d))
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(p)) if fs.exists(p) else []
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself."""
+def file_marks(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and change time of every file at or under ``path``."""
     fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    marks = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            x = files.next()
+            marks.append(f"{x.getPath().getName()}:{x.getLen()}:{x.getModificationTime()}")
+    return sorted(marks)
+
+
+class Versions:
+    """Complete copies of a stored thing under one folder, of which the newest counts.
+
+    Every copy is written to a folder of its own and becomes visible when an
+    empty marker file appears beside it. So readers never see half a copy, a
+    new copy replaces the old one, and writers that race don't disturb each
+    other, on any file system.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def new(self) -> str:
+        """Folder for a copy that isn't visible yet."""
+        return f"{self.root}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(self, path: str) -> None:
+        """Make a finished copy the newest one."""
+        fs, marker = _fs(self.spark, f"{path}.done")
+        fs.create(marker, True).close()
+
+    def latest(self) -> str | None:
+        """Folder of the newest finished copy."""
+        done = [n for n in names_in(self.spark, self.root) if n.endswith(".done")]
+        return f"{self.root}/{done[-1].removesuffix('.done')}" if done else None

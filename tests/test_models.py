@@ -53,7 +53,7 @@ def test_fit_scores_reload_and_refit_identically(spark, rows, kind, tmp_path):
     majority = max(sum(r["label"] for r in scored), sum(1 - r["label"] for r in scored)) / len(scored)
     acc = sum(r["prediction"] == r["label"] for r in scored) / len(scored)
     assert acc > majority
-    store = TR.ModelStore(str(tmp_path))
+    store = TR.ModelStore(spark, str(tmp_path))
     store.save(kind, model)
     again = TR.holdout_scores(store.load(kind), test).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, scored))
@@ -61,8 +61,8 @@ def test_fit_scores_reload_and_refit_identically(spark, rows, kind, tmp_path):
     assert sorted(map(tuple, refit)) == sorted(map(tuple, scored))
 
 
-def test_missing_or_unknown_model_fails(tmp_path):
-    store = TR.ModelStore(str(tmp_path))
+def test_missing_or_unknown_model_fails(spark, tmp_path):
+    store = TR.ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
         store.load("boosted")
     with pytest.raises(ValueError):
