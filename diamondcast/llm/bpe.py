@@ -36,9 +36,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Bytes of text encoded at once, tokens decoded at once, words whose codes a task remembers.
-ENCODE_BYTES = 4 << 20
+ENCODE_BYTES = 2 << 20
 DECODE_TOKENS = 500_000
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
+# New words in one encoding query.
+QUERY_WORDS = 50_000
 
 # Tables: start (word, pos, token, next) has a row per byte, next being the
 # following token; pairs (a, b, rank) has every pair of tokens that may merge.
@@ -126,8 +128,9 @@ class Codec:
             self.cache.clear()
         split = [pattern.findall(t) for t in texts]
         new = set().union(*split).difference(self.cache)
-        if new:
-            self.learn(sorted(new))
+        new = sorted(new)
+        for i in range(0, len(new), QUERY_WORDS):
+            self.learn(new[i : i + QUERY_WORDS])
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
