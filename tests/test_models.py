@@ -67,3 +67,20 @@ def test_missing_or_unknown_model_fails(spark, tmp_path):
         store.load("boosted")
     with pytest.raises(ValueError):
         store.load("xgb")
+
+
+def test_models_save_from_threads_and_replace_older_ones(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    def model(value):
+        return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, {value} AS v FROM __THIS__")])
+
+    store = TR.ModelStore(spark, str(tmp_path))
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda kind: store.save(kind, model(1)), TR.MODEL_KINDS))
+    store.save("boosted", model(2))
+    values = {kind: store.load(kind).transform(spark.range(1)).first()["v"] for kind in TR.MODEL_KINDS}
+    assert values == {"boosted": 2, "forest": 1, "neural": 1}
