@@ -167,7 +167,7 @@ def pitching_ingest(spark, data_dir):
 
 
 def latest_team_rows(spark, data_dir):
-    """Upsert the team rows one load month at a time into a stored table."""
+    """Upsert the delivered team rows into a stored table."""
     ts = _t(spark, data_dir, "teamstats")
     store = UP.LatestRowStore(new_work_dir(spark, "latest_team_rows"))
     store.apply(ts)
