@@ -22,16 +22,24 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return scored.where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
 
 
+def _kept(docs: DataFrame, judged: DataFrame, keep: str) -> DataFrame:
+    """The documents of which ``judged`` keeps a row; rows without an id stay.
+
+    Rows that share an id count as one document, so no text goes because
+    another text of the same id is a copy.
+    """
+    dropped = judged.groupBy("doc_id").agg(F.bool_or(F.expr(keep)).alias("kept")).where("NOT kept")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of equal texts."""
-    dropped = exact.duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _kept(docs, exact.duplicate_groups(docs), "kept")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate component, the one with the smallest id."""
-    dropped = jaccard.link_documents(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return _kept(docs, jaccard.link_documents(docs), "component_id = doc_id")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
