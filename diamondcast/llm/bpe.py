@@ -36,7 +36,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Bytes of text encoded at once, tokens decoded at once, words whose codes a task remembers.
-ENCODE_BYTES = 2 << 20
+ENCODE_BYTES = 1 << 20
 DECODE_TOKENS = 500_000
 CACHE_WORDS = 300_000
 # New words in one encoding query.
@@ -166,19 +166,33 @@ def _runs(sizes: list[int], limit: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], codec: Codec, pattern: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text) batches as (doc_id, ids)."""
+    split = regex.compile(pattern)
+    for batch in batches:
+        for texts in V.slices(batch.column(1), ENCODE_BYTES):
+            part = batch.slice(texts.first, len(texts.offsets) - 1)
+            ids = codec.encode([t or "" for t in part.column(1).to_pylist()], split)
+            yield pa.record_batch({"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())})
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) batches with the bytes that the ids stand for."""
+    for batch in batches:
+        packed = [p or b"" for p in batch.column(1).to_pylist()]
+        for i, j in _runs([len(p) // 4 for p in packed], DECODE_TOKENS):
+            decoded = pa.array(codec.decode(packed[i:j]), pa.binary())
+            part = batch.slice(i, j - i)
+            yield pa.record_batch({"doc_id": part.column(0), "ids": part.column(1), "decoded": decoded})
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
            pattern: str = PATTERN) -> DataFrame:
     """Token ids of every whole text: (doc_id, ids), ids packed as little-endian 32-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        codec, split = Codec(shared.value), regex.compile(pattern)
-        for batch in batches:
-            for texts in V.slices(batch.column(1), ENCODE_BYTES):
-                n = len(texts.offsets) - 1
-                part = batch.slice(texts.first, n)
-                ids = codec.encode([t or "" for t in part.column(1).to_pylist()], split)
-                yield pa.record_batch({"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())})
+        yield from _encoded(batches, Codec(shared.value), pattern)
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc_id long, ids binary")
 
@@ -188,20 +202,28 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        codec = Codec(shared.value)
-        for batch in batches:
-            packed = [p or b"" for p in batch.column(1).to_pylist()]
-            for i, j in _runs([len(p) // 4 for p in packed], DECODE_TOKENS):
-                decoded = pa.array(codec.decode(packed[i:j]), pa.binary())
-                part = batch.slice(i, j - i)
-                yield pa.record_batch({"doc_id": part.column(0), "ids": part.column(1), "decoded": decoded})
+        yield from _decoded(batches, Codec(shared.value))
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
 
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Ids with digests of them and of what they decode to: (doc_id, n_tokens, ids_sha256, decoded_sha256, ids)."""
-    return decode(encode(docs, ranks, id_col, text_col), ranks).select(
+    """Ids with digests of them and of what they decode to: (doc_id, n_tokens, ids_sha256, decoded_sha256, ids).
+
+    A task encodes and decodes its rows in one Python process, with one copy of the vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches):
+        codec = Codec(shared.value)
+        yield from _decoded(_encoded(batches, codec, PATTERN), codec)
+        # The process goes on to other tasks; what the codec held goes back to the machine.
+        del codec
+        pa.default_memory_pool().release_unused()
+
+    both = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
+        run, "doc_id long, ids binary, decoded binary")
+    return both.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), "ids",
     )
