@@ -266,7 +266,12 @@ def first_to_n_series(spark, data_dir):
 
 
 def ingest_quality_report(spark, data_dir):
-    return Q.ingest_quality_report(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"))
+    """Report on the delivered files, kept under a key of these files."""
+    kept = Versions(spark, f"{work_root(spark)}/quality-{_fingerprint(spark, data_dir)}")
+    path = kept.new()
+    Q.ingest_quality_report(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching")).write.parquet(path)
+    kept.publish(path)
+    return spark.read.parquet(path)
 
 
 def duplicate_team_keys(spark, data_dir):
@@ -290,7 +295,13 @@ def late_arrivals(spark, data_dir):
 
 
 def request_validation(spark, data_dir):
-    return Q.request_validation(_t(spark, data_dir, "requests"), _teams(spark, data_dir))
+    """Problems of the requests; those that have any are stored apart from the valid ones."""
+    requests = _t(spark, data_dir, "requests")
+    path = new_work_dir(spark, "requests")
+    Q.request_validation(requests, _teams(spark, data_dir)).write.parquet(f"{path}/problems")
+    problems = spark.read.parquet(f"{path}/problems")
+    Q.store_requests(requests, problems, path)
+    return problems
 
 
 def win_token_audit(spark, data_dir):
@@ -302,7 +313,8 @@ def side_flag_audit(spark, data_dir):
 
 
 def date_format_audit(spark, data_dir):
-    return Q.date_format_audit(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"))
+    """Date layouts per delivered file; a date in no known layout stops the load."""
+    return Q.check_dates(Q.date_format_audit(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching")))
 
 
 # ------------------------------------------------------------ approximate summaries

@@ -42,9 +42,8 @@ def popular_pairs(requests: DataFrame, min_share: float = 0.005, k: int = 50) ->
     pairs that pass the share cut, at most 1/min_share rows.
     """
     counts = requests.groupBy("home_team", "vis_team").agg(F.count(F.lit(1)).alias("requests"))
-    # The total is summed over the per-pair counts, one row per distinct pair.
-    total = F.sum("requests").over(Window.partitionBy())
-    kept = counts.withColumn("_n", total).where(F.col("requests") >= F.lit(min_share) * F.col("_n"))
+    total = requests.agg(F.count(F.lit(1))).scalar()
+    kept = counts.where(F.col("requests") >= F.lit(min_share) * total)
     w = Window.orderBy(F.desc("requests"), "home_team", "vis_team")
     return (
         kept.withColumn("rank", F.row_number().over(w).cast("int"))

@@ -132,6 +132,13 @@ def request_validation(requests: DataFrame, teams: DataFrame) -> DataFrame:
     return out.select("request_id", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
 
 
+def store_requests(requests: DataFrame, problems: DataFrame, path: str) -> None:
+    """Write requests with problems to ``path``/quarantined and all others to ``path``/valid."""
+    bad = problems.select("request_id").distinct()
+    requests.join(bad, "request_id", "left_semi").write.parquet(f"{path}/quarantined")
+    requests.join(bad, "request_id", "left_anti").write.parquet(f"{path}/valid")
+
+
 def win_token_audit(teamstats: DataFrame) -> DataFrame:
     return teamstats.groupBy("source_file", "win").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "target", C.win_target("win")

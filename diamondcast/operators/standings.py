@@ -146,14 +146,19 @@ def top_teams(table: DataFrame, keys: Sequence[str] = ("season",), k: int = 5) -
 def team_picker_list(pairs: DataFrame, teams: DataFrame) -> DataFrame:
     """Every team that hosted a paired game, labelled, numbered by code.
 
-    The numbering window runs over the distinct host teams only, a list that
-    grows with the number of circuits, not with games.
+    Teams are numbered within the first two characters of their code, and the
+    teams before those are added, so no task has to see all of them.
     """
     hosts = pairs.select(F.col("home_team").alias("team")).distinct()
     labels = teams.select("team", F.concat_ws(" ", "league", "division").alias("label"))
     out = hosts.join(labels, "team", "left").withColumn("label", F.coalesce("label", F.lit("Unknown")))
-    return out.select(
-        F.row_number().over(Window.orderBy("team")).cast("int").alias("position"),
+    out = out.withColumn("_start", F.substring("team", 1, 2))
+    before = Window.orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = out.groupBy("_start").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_start").orderBy("team"))
+    return out.withColumn("_place", within).join(offsets, "_start").select(
+        (F.col("_before") + F.col("_place")).cast("int").alias("position"),
         "team", "label", F.concat(F.col("team"), F.lit(" ("), F.col("label"), F.lit(")")).alias("display"),
     )
 
