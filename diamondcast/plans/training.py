@@ -72,8 +72,8 @@ def stratified_holdout(df: DataFrame, key: str, label: str = "label", fraction:
     Rows are shuffled by an md5 of (seed, ``key``), so the choice depends only
     on the seed and the rows, never on partitioning or time. Instead of
     ranking all rows of a label in one window (a label holds half the table),
-    rows are counted per hash bucket, the buckets' running counts give each
-    bucket an offset, and rows are ranked only within their bucket.
+    rows are counted per hash bucket, and the buckets' running counts decide
+    for all buckets but the one that holds the cut. Only its rows are ranked.
     """
     shift = 32 - bucket_bits
     x = df.withColumn("_key", F.concat_ws("|", F.lit(str(seed)), F.col(key))).withColumn(
@@ -83,17 +83,17 @@ def stratified_holdout(df: DataFrame, key: str, label: str = "label", fraction:
     per_label = Window.partitionBy(label)
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     cuts = buckets.select(
-        label, "_b",
+        label, "_b", "_bn",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
         F.ceil(F.lit(fraction) * F.sum("_bn").over(per_label)).alias("_quota"),
     )
     within = Window.partitionBy(label, "_b").orderBy("_h", "_key")
-    ranked = x.withColumn("_r", F.row_number().over(within))
     # One row per label and bucket: at most 2 × 2^bucket_bits rows.
-    out = ranked.join(F.broadcast(cuts), [label, "_b"], "inner")
-    return out.withColumn("is_test", (F.col("_off") + F.col("_r")) <= F.col("_quota")).drop(
-        "_key", "_h", "_b", "_r", "_off", "_quota"
-    )
+    placed = x.join(F.broadcast(cuts), [label, "_b"], "inner")
+    cut = (F.col("_off") < F.col("_quota")) & (F.col("_off") + F.col("_bn") > F.col("_quota"))
+    decided = placed.where(~cut).withColumn("is_test", F.col("_off") < F.col("_quota"))
+    ranked = placed.where(cut).withColumn("is_test", F.col("_off") + F.row_number().over(within) <= F.col("_quota"))
+    return decided.union(ranked).drop("_key", "_h", "_b", "_bn", "_off", "_quota")
 
 
 # ---------------------------------------------------------------- scaling
