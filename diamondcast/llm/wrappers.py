@@ -1,28 +1,31 @@
 """Main text of web pages, found with wrappers inferred from pages of the same host.
 
-Pages of a host share a template. Their token streams are aligned one after the
-other: tokens that agree stay, tokens that only some pages have become optional,
-runs of the same element become a repeated group, and text that differs becomes a
-slot. The result is a regular expression without unions, the host's wrapper. The
-element whose slots hold the text is the article; each page then gives the text
-of that element, without the parts that serve the site rather than the article.
-
-All pages take part. Each task aligns its own pages, and the partial wrappers,
-which are as small as a template, are aligned in two more steps per host.
+Pages of a host share a template. Their blocks of text are aligned by the elements
+that hold them: elements that only some pages have are optional, runs of the same
+element become a repeated group, text that the pages agree on is fixed, and text
+that differs is a slot. The result is a regular expression without unions, the
+host's wrapper. Fixed text is template; the article is what stands in slots. Where
+pages mark their articles with article or main elements, only these are read.
+
+All pages take part. Each task aligns its own pages and passes the wrapper on as
+rows of places, texts and page counts, which Spark adds up. Only fixed text of the
+template is kept for a host, so its size doesn't grow with the number of pages.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import html
-import json
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diamondcast.session import new_work_dir
+
 # Elements without an end tag; elements whose start ends an open one of the same kind.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SELF_CLOSING = set("p li dt dd tr td th option".split())
@@ -32,27 +35,35 @@ INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp sm
 # Elements that never hold text of the article.
 SKIPPED = set("head title script style noscript template iframe object svg canvas audio video nav footer aside form "
               "button select textarea menu dialog".split())
-# Words in class, id or role that mark such parts.
+# Words in class, id or role that mark such parts, for hosts with too few pages to compare.
 MARKS = set("ad ads advert adverts advertisement advertising banner sponsored sponsor promo promotion cookie cookies "
             "consent notice notices alert popup modal overlay newsletter subscribe signup share sharing social related "
             "recommended sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header comment comments "
             "reply replies discussion disqus toolbar widget pagination pager search login".split())
 ARTICLES = ("article", "main")
-# Wrappers that a task holds before it passes them on.
-HELD_HOSTS = 5000
+# Pages from which a host's wrapper alone decides, and from which it decides outside of article elements.
+ENOUGH_PAGES = 5
+FEW_PAGES = 3
+# Fixed text is on so many percent of the pages that have its place, and the place on so many percent of all.
+FIXED_PERCENT = 90
+PLACE_PERCENT = 10
+# Pages of one host, and characters of all pages, that a task aligns before it passes their wrappers on.
+HELD_PAGES = 64
+HELD_CHARS = 1 << 24
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """Token stream of a page: ("<", label), (">", tag) and ("", text).
 
-    A label is the tag followed by the words of its class, id and role.
-    Comments, scripts and styles are left out, and missing end tags added.
+    A label is the tag followed by the words of its class and role, and after a
+    "#" those of its id, which may be the page's own. Comments, scripts and
+    styles are left out, and missing end tags added.
     """
     stack: list[str] = []
     for m in _TOKEN.finditer(page):
@@ -74,9 +85,10 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
                     for top in reversed(inner):
                         stack.pop()
                         yield ">", top
-            names = " ".join("".join(x) for x in _NAMES.findall(m[4])) if m[4] else ""
-            words = sorted({w.lower() for w in _WORD.findall(names)})
-            yield "<", " ".join([tag, *words])
+            words: dict[bool, set[str]] = {False: set(), True: set()}
+            for name, *value in _NAMES.findall(m[4]) if m[4] and tag not in ("html", "body") else ():
+                words[name.lower() == "id"].update(w.lower() for w in _WORD.findall("".join(value)))
+            yield "<", " ".join([tag, *sorted(words[False]), *(["#", *sorted(words[True])] if words[True] else [])])
             if tag in VOID or m[4].endswith("/"):
                 yield ">", tag
             else:
@@ -85,36 +97,66 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         yield ">", top
 
 
-def serves_site(label: str) -> bool:
-    """Whether an element holds menus, notices, comments and the like."""
+def serves_site(label: str, by_words: bool) -> bool:
+    """Whether an element holds menus, notices, comments and the like, by its tag or also by its words."""
     tag, *words = label.split(" ")
-    return tag in SKIPPED or (tag not in ("html", "body", *ARTICLES) and not MARKS.isdisjoint(words)) or (
-        tag == "article" and not {"comment", "comments", "reply"}.isdisjoint(words))
+    if tag in SKIPPED or not by_words:
+        return tag in SKIPPED
+    if tag == "article":
+        return not {"comment", "comments", "reply"}.isdisjoint(words)
+    return tag not in ("html", "body", "main") and not MARKS.isdisjoint(words)
 
 
-# A wrapper element is [fewest, most, text, size, children]: how often it occurs
-# in its parent, its own text where all pages agree (else None, a slot), the
-# characters of text it has held, and the elements in it by label, in page order.
+def blocks(page: str, by_words: bool = False) -> Iterator[tuple[str, str]]:
+    """Block elements and their lines of text: ("<", label), (">", tag) and ("", text).
+
+    Elements that serve the site are left out. Character references are decoded,
+    and white space inside a line is one space.
+    """
+    line: list[str] = []
+    skipped = 0
+    for kind, value in tokens(page):
+        if not kind:
+            if not skipped:
+                line.append(value)
+            continue
+        block = value.split(" ")[0] not in INLINE
+        if block and line:
+            if text := " ".join(html.unescape("".join(line)).split()):
+                yield "", text
+            line.clear()
+        if kind == "<" and (skipped or serves_site(value, by_words)):
+            skipped += 1
+        elif skipped:
+            skipped -= 1
+        elif block:
+            yield kind, value
+    if text := " ".join(html.unescape("".join(line)).split()):
+        yield "", text
+
+
+# A wrapper element is [fewest, most, pages, texts, children]: how often it occurs
+# in its parent, the pages on which it has text of its own, the pages that have
+# each text, and the elements in it by label, in page order.
 
 
 def page_wrapper(page: str) -> list:
     """The wrapper of a single page; runs of like elements become one repeated group."""
-    root = [1, 1, "", 0, {}]
+    root = [1, 1, 0, {}, {}]
     path = [root]
     counts: list[dict] = [{}]
-    for kind, value in tokens(page):
+    for kind, value in blocks(page):
         here = path[-1]
         if kind == "<":
-            child = here[4].setdefault(value, [0, 0, "", 0, {}])
+            child = here[4].setdefault(value, [0, 0, 0, {}, {}])
             counts[-1][value] = counts[-1].get(value, 0) + 1
             path.append(child)
             counts.append({})
         elif kind == ">":
             _close(here, counts.pop())
             path.pop()
-        elif text := " ".join(value.split()):
-            here[2] = text if here[2] in ("", text) else None
-            here[3] += len(text)
+        else:
+            here[2] = here[3][value] = 1
     _close(root, counts[0])
     return root
 
@@ -130,7 +172,7 @@ def align(one: list, two: list) -> list:
     """Wrapper that fits what either wrapper fits.
 
     Elements match by label in order; one that the other side lacks becomes
-    optional where it stands, and text that differs becomes a slot.
+    optional where it stands. Texts are added up in the first wrapper.
     """
     children: dict = {}
     left, right = list(one[4]), list(two[4])
@@ -147,12 +189,14 @@ def align(one: list, two: list) -> list:
             children[label] = align(a, b)
         else:
             children[label] = [0, *(a or b)[1:]]
-    return [min(one[0], two[0]), max(one[1], two[1]), one[2] if one[2] == two[2] else None, one[3] + two[3], children]
+    for text, pages in two[3].items():
+        one[3][text] = one[3].get(text, 0) + pages
+    return [min(one[0], two[0]), max(one[1], two[1]), one[2] + two[2], one[3], children]
 
 
 def expression(wrapper: list) -> str:
     """The wrapper as a regular expression over tags, ``#`` standing for a text slot."""
-    out = "#" if wrapper[2] is None else wrapper[2]
+    out = " ".join(wrapper[3]) if all(n == wrapper[2] for n in wrapper[3].values()) else "#"
     for label, child in wrapper[4].items():
         mark = {(1, 1): "", (0, 1): "?"}.get((child[0], child[1]), "+" if child[0] else "*")
         body = f"<{label}>{expression(child)}</{label.split(' ')[0]}>"
@@ -160,103 +204,107 @@ def expression(wrapper: list) -> str:
     return out
 
 
-def _held(wrapper: list) -> int:
-    return wrapper[3] + sum(_held(c) for label, c in wrapper[4].items() if not serves_site(label))
+def _key(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def article_path(wrapper: list) -> list[str]:
-    """Labels from the root to the element that holds the article.
+def _place(above: int, label: str) -> int:
+    """Key of the place of an element below another place."""
+    return _key(f"{above} {label}")
 
-    That is the article or main element with most text, if there is one, and
-    otherwise the innermost block that holds most of the text in slots.
-    """
-    best: tuple[int, list[str]] = (0, [])
-    for wanted in ARTICLES:
-        todo = [(wrapper, [])]
-        while todo:
-            here, path = todo.pop()
-            for label, child in here[4].items():
-                if serves_site(label):
-                    continue
-                if label.split(" ")[0] == wanted:
-                    best = max(best, (_held(child), [*path, label]), key=lambda x: x[0])
-                else:
-                    todo.append((child, [*path, label]))
-        if best[0]:
-            return best[1]
-    here, path, total = wrapper, [], _held(wrapper)
-    while True:
-        inner = [(_held(c), label) for label, c in here[4].items() if not serves_site(label)
-                 and label.split(" ")[0] not in INLINE and c[1] == 1 and c[4]]
-        size, label = max(inner, default=(0, ""))
-        if not size or size < 0.6 * total or label.split(" ")[0] in ("p", "h1", "h2", "h3", "ul", "ol", "table"):
-            return path
-        here, path = here[4][label], [*path, label]
-
-
-def article_text(page: str, path: list[str]) -> str:
-    """Text blocks of the elements at ``path``, in page order, joined by a space."""
-    blocks: list[str] = []
-    line: list[str] = []
-    open_labels: list[str] = []
-    skipped = 0
 
-    def end() -> None:
-        if text := " ".join(html.unescape("".join(line)).split()):
-            blocks.append(text)
-        line.clear()
+def wrapper_rows(wrapper: list) -> Iterator[tuple[int, int | None, int]]:
+    """The texts of a wrapper: (place, text, pages), and for each place a row without text."""
+    todo = [(0, wrapper)]
+    while todo:
+        place, (_, _, pages, texts, children) = todo.pop()
+        if pages:
+            yield place, None, pages
+            for text, n in texts.items():
+                yield place, _key(text), n
+        todo += [(_place(place, label), child) for label, child in children.items()]
 
-    for kind, value in tokens(page):
-        if kind:
-            inside = len(open_labels) >= len(path)
-            if kind == "<":
-                open_labels.append(value)
-                if skipped or (inside and serves_site(value)):
-                    skipped += 1
-            else:
-                open_labels.pop()
-                skipped = max(0, skipped - 1)
-            if value.split(" ")[0] not in INLINE:
-                end()
-        elif not skipped and open_labels[: len(path)] == path:
-            line.append(value)
-    end()
-    return " ".join(blocks)
+
+def article_text(page: str, fixed: frozenset[str] = frozenset(), pages: int = 1) -> str:
+    """Text of the article, in page order, its blocks joined by a space.
+
+    ``fixed`` has the template's texts as "place:text", found on ``pages`` pages
+    of the host. If the page has article or main elements, all of them are read
+    and nothing else.
+    """
+    by_words = True
+    places, marked = [0], [False]
+    inside: list[str] = []
+    outside: list[str] = []
+    has_article = False
+    for kind, value in blocks(page, by_words):
+        if kind == "<":
+            places.append(_place(places[-1], value))
+            marked.append(marked[-1] or value.split(" ")[0] in ARTICLES)
+        elif kind == ">":
+            places.pop()
+            marked.pop()
+        else:
+            has_article |= marked[-1]
+            template = fixed and f"{places[-1]}:{_key(value)}" in fixed
+            if marked[-1] and (by_words or not template):
+                inside.append(value)
+            elif not marked[-1] and not template:
+                outside.append(value)
+    return " ".join(inside if has_article else outside)
 
 
 def _host(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
 
 
-def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Wrapper of every host, aligned over all its pages: (host, wrapper), the wrapper as JSON."""
+def infer_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+    """Fixed text of every host's wrapper over all its pages: (host, pages, fixed).
+
+    ``pages`` counts those with text, and ``fixed`` lists "place:text" keys. A
+    place that few pages have belongs to these pages and not to the template.
+    """
 
     def per_task(batches):
         held: dict[str, list] = {}
+        size = 0
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 own = page_wrapper(page or "")
-                held[host] = align(held[host], own) if host in held else own
-                if len(held) >= HELD_HOSTS:
+                if not (own[2] or own[4]):
+                    continue
+                count, wrapper = held.pop(host, (0, None))
+                held[host] = count + 1, align(wrapper, own) if wrapper else own
+                size += len(page)
+                if count + 1 == HELD_PAGES:
+                    yield _rows({host: held.pop(host)})
+                if size > HELD_CHARS:
                     yield _rows(held)
-                    held = {}
-        if held:
-            yield _rows(held)
+                    held, size = {}, 0
+        yield _rows(held)
 
     def _rows(held):
-        parts = [json.dumps(w) for w in held.values()]
-        return pa.record_batch({"host": pa.array(held, pa.string()), "wrapper": pa.array(parts, pa.string())})
-
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        total = None
-        for text in part["wrapper"]:
-            total = json.loads(text) if total is None else align(total, json.loads(text))
-        return pd.DataFrame({"host": part["host"][:1], "wrapper": [json.dumps(total)]})
+        rows = [(host, None, None, count) for host, (count, _) in held.items()]
+        rows += [(host, *row) for host, (_, wrapper) in held.items() for row in wrapper_rows(wrapper)]
+        host, place, text, count = zip(*rows, strict=True) if rows else ((), (), (), ())
+        return pa.record_batch({"host": pa.array(host, pa.string()), "place": pa.array(place, pa.int64()),
+                                "text": pa.array(text, pa.int64()), "pages": pa.array(count, pa.int64())})
 
     read = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
-    parts = read.mapInArrow(per_task, "host string, wrapper string").withColumn("part", F.spark_partition_id() % 200)
-    parts = parts.groupBy("host", "part").applyInPandas(merge, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(merge, "host string, wrapper string")
+    rows = read.mapInArrow(per_task, "host string, place long, text long, pages long")
+    path = new_work_dir(pages.sparkSession, "wrappers")
+    # Texts and places of one or two pages are no template, and most rows are such.
+    rows.groupBy("host", "place", "text").agg(F.sum("pages").alias("n")).where(
+        (F.col("n") >= FEW_PAGES) | F.col("place").isNull()).write.parquet(path)
+    rows = pages.sparkSession.read.parquet(path)
+    hosts = rows.where("place IS NULL").select("host", F.col("n").alias("pages"))
+    places = rows.where("place IS NOT NULL AND text IS NULL").select("host", "place", F.col("n").alias("having"))
+    common = places.join(hosts, "host").where(100 * F.col("having") >= PLACE_PERCENT * F.col("pages"))
+    texts = rows.where("text IS NOT NULL").join(common.drop("pages"), ["host", "place"]).where(
+        100 * F.col("n") >= FIXED_PERCENT * F.col("having"))
+    fixed = texts.groupBy("host").agg(F.array_join(F.sort_array(F.collect_list(
+        F.concat_ws(":", "place", "text"))), " ").alias("fixed"))
+    return hosts.join(fixed, "host", "left").select("host", "pages", F.coalesce("fixed", F.lit("")).alias("fixed"))
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -265,28 +313,25 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
 
     Character references are decoded, white space inside a block is one space,
     and blocks are joined by one space. Null and empty pages, and pages without
-    text in the article's place, give an empty text. Pages whose URL names no
-    host form one group. Repeated rows stay.
+    text, give an empty text. Pages whose URL names no host form one group.
+    Repeated rows stay.
     """
 
-    def paths(wrappers: pd.Series) -> pd.Series:
-        return wrappers.map(lambda w: json.dumps(article_path(json.loads(w))))
-
     def run(batches):
+        keys = functools.lru_cache(64)(lambda fixed: frozenset(fixed.split()))
         for batch in batches:
             made = []
-            for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                text = article_text(page or "", json.loads(path or "[]"))
-                # A page that leaves the host's template is read by its own.
-                made.append(text or article_text(page or "", article_path(page_wrapper(page or ""))))
+            for page, fixed, count in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
+                text = article_text(page or "", keys(fixed or ""), count or 0)
+                # Where all pages are copies of one, all their text is fixed.
+                made.append(text or article_text(page or ""))
             yield pa.record_batch({
                 "page_id": batch.column(0), "url": batch.column(1), "text": pa.array(made, pa.string()),
                 "n_chars": pa.array(map(len, made), pa.int64()),
             })
 
-    to_path = F.pandas_udf(paths, "string")
-    places = infer_wrappers(pages, url_col, html_col).select("host", to_path("wrapper").alias("path"))
+    templates = infer_templates(pages, url_col, html_col)
     read = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.col(html_col).alias("html"), _host(url_col).alias("host"))
-    return read.join(places, "host", "left").select("page_id", "url", "html", "path").mapInArrow(
+    return read.join(templates, "host", "left").select("page_id", "url", "html", "fixed", "pages").mapInArrow(
         run, "page_id long, url string, text string, n_chars long")

@@ -197,3 +197,19 @@ def test_wrapper_has_optional_repeated_and_slot_parts():
     two = wrappers.page_wrapper("<ul><li>c</li></ul><hr><p>same</p>")
     assert wrappers.expression(wrappers.align(one, two)) == "<ul>(<li>#</li>)+</ul>(<hr></hr>)?<p>same</p>"
     assert html.unescape("&lt;") == "<"
+
+
+def articles(spark, pages):
+    """Extracted texts of pages of one host, in order."""
+    rows = [(i, "http://a.org/1", h) for i, h in enumerate(pages)]
+    found = wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_article_text_beside_the_largest_block_is_kept(spark):
+    plain = [page(f"<h1>Head {i}</h1><div class=entry><p>{'long %d ' % i * 30}</p></div><div class=more>End {i}</div>")
+             for i in range(6)]
+    assert articles(spark, plain) == [f"Head {i} {'long %d ' % i * 30}End {i}" for i in range(6)]
+    marked = [page(f"<main><h1>Head {i}</h1><article class=one>First {i}</article></main><article class=two>Second {i}"
+                   "</article>") for i in range(6)]
+    assert articles(spark, marked) == [f"Head {i} First {i} Second {i}" for i in range(6)]
