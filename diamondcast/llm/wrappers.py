@@ -232,7 +232,7 @@ def article_text(page: str, fixed: frozenset[str] = frozenset(), pages: int = 1)
     of the host. If the page has article or main elements, all of them are read
     and nothing else.
     """
-    by_words = True
+    by_words = pages < ENOUGH_PAGES
     places, marked = [0], [False]
     inside: list[str] = []
     outside: list[str] = []

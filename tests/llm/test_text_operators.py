@@ -213,3 +213,12 @@ def test_article_text_beside_the_largest_block_is_kept(spark):
     marked = [page(f"<main><h1>Head {i}</h1><article class=one>First {i}</article></main><article class=two>Second {i}"
                    "</article>") for i in range(6)]
     assert articles(spark, marked) == [f"Head {i} First {i} Second {i}" for i in range(6)]
+
+
+def test_the_host_and_not_a_word_list_tells_what_is_template(spark):
+    body = ("<div class=werbung>Jetzt kaufen</div><h2 id=related-work>Work {0}</h2>"
+            "<section id=search-algorithms><p>Search {0}</p></section>")
+    for form in (body, f"<article>{body}</article>"):
+        assert articles(spark, [page(form.format(i)) for i in range(6)]) == [f"Work {i} Search {i}" for i in range(6)]
+    # Pages that are all copies of one have no slots.
+    assert articles(spark, [page("<article>Same</article>")] * 6) == ["Same"] * 6
