@@ -130,7 +130,7 @@ def blocks(page: str, by_words: bool = False) -> Iterator[tuple[str, str]]:
         elif skipped:
             skipped -= 1
         elif block:
-            yield kind, value
+            yield kind, value.partition(" #")[0]
     if text := " ".join(html.unescape("".join(line)).split()):
         yield "", text
 

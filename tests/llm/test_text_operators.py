@@ -222,3 +222,16 @@ def test_the_host_and_not_a_word_list_tells_what_is_template(spark):
         assert articles(spark, [page(form.format(i)) for i in range(6)]) == [f"Work {i} Search {i}" for i in range(6)]
     # Pages that are all copies of one have no slots.
     assert articles(spark, [page("<article>Same</article>")] * 6) == ["Same"] * 6
+
+
+def test_ids_of_single_pages_stay_out_of_the_wrapper(spark):
+    own = ["".join(chr(97 + int(d)) for d in f"{i:03}") for i in range(150)]
+    pages = [page(f"<div id={x}><p>Fixed line</p><h2 id=about-{x}>About {x}</h2></div>") for x in own]
+    assert articles(spark, pages) == [f"About {x}" for x in own]
+    merged = wrappers.page_wrapper(pages[0])
+    for other in pages[1:]:
+        merged = wrappers.align(merged, wrappers.page_wrapper(other))
+    assert wrappers.expression(merged) == "<html><body><div><p>Fixed line</p><h2>#</h2></div></body></html>"
+    rows = spark.createDataFrame([("http://a.org/1", h) for h in pages], "url string, html string")
+    (host,) = wrappers.infer_templates(rows).collect()
+    assert host["pages"] == 150 and len(host["fixed"].split()) == 1
