@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from diamondcast.llm import bpe, decontamination, exact, jaccard, quality
@@ -22,30 +22,50 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return scored.where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
 
 
-def _kept(docs: DataFrame, judged: DataFrame, keep: str) -> DataFrame:
-    """The documents of which ``judged`` keeps a row; rows without an id stay.
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    Rows that share an id count as one document, so no text goes because
-    another text of the same id is a copy.
-    """
-    dropped = judged.groupBy("doc_id").agg(F.bool_or(F.expr(keep)).alias("kept")).where("NOT kept")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a stored key of their own in ``_row``, as ids can be null or name several rows."""
+    return _stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    return docs.join(dropped, "_row", "left_anti").drop("_row")
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, first: Column) -> DataFrame:
+    """Keep one row of each group: the one that ``first`` finds; ``groups`` has (_row, group)."""
+    members = _stored(docs.select("_row", "doc_id").join(groups, "_row"), "groups")
+    kept = members.groupBy("group").agg(first.alias("best")).select("best._row")
+    return _without(docs, members.join(kept, "_row", "left_anti").select("_row"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of equal texts."""
-    return _kept(docs, exact.duplicate_groups(docs), "kept")
+    """Keep one document of equal texts, the one with the largest id."""
+    docs = _with_keys(docs)
+    copies = exact.duplicate_groups(docs, id_col="_row").where("group_size > 1")
+    groups = copies.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    return _one_of_each(docs, groups, F.max(F.struct("doc_id", "_row")))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate component, the one with the smallest id."""
-    return _kept(docs, jaccard.link_documents(docs), "component_id = doc_id")
+    docs = _with_keys(docs)
+    linked = jaccard.link_documents(docs, id_col="_row")
+    groups = linked.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    # A row without an id stays only if no other does.
+    return _one_of_each(docs, groups, F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    docs = _with_keys(docs)
+    found = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="_row")
+    return _without(docs, found.select(F.col("doc_id").alias("_row")).distinct())
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
