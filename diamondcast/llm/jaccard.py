@@ -126,8 +126,13 @@ def rare_shingles(s: np.ndarray, levels: np.ndarray, similarity: int) -> np.ndar
     return s[order[: missed + _least_shared(len(s))]]
 
 
+def _row_key(id_col: str, text_col: str):
+    """Key of a row's id and text, as ids can be null or name several texts."""
+    return F.xxhash64(F.col(id_col).cast("long"), F.col(text_col)).alias("row_key")
+
+
 def _sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, rare): a set's size, fingerprint and rarest shingles."""
+    """(doc_id, row_key, n_shingles, set_key, rare): a set's size, fingerprint and rarest shingles."""
     levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs, text_col, n))
 
     def describe(batches):
@@ -140,20 +145,26 @@ def _sets(docs: DataFrame, id_col: str, text_col: str, n: int, similarity: int)
             bounds = np.cumsum([0, *map(len, rare)])
             flat = np.concatenate([np.zeros(0, np.int64), *rare])
             yield pa.record_batch({
-                "doc_id": batch.column(0).cast(pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
+                "doc_id": batch.column(0).cast(pa.int64()), "row_key": batch.column(2), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_key": pa.array(keys, pa.int64()),
                 "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
             })
 
-    chosen = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return chosen.mapInArrow(describe, "doc_id long, n_shingles long, set_key long, rare array<long>")
+    chosen = docs.select(F.col(id_col).cast("long"), F.col(text_col), _row_key(id_col, text_col))
+    return chosen.mapInArrow(describe, "doc_id long, row_key long, n_shingles long, set_key long, rare array<long>")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, n: int) -> DataFrame:
-    """(set_key, shingles) for the wanted (doc_id, set_key) rows."""
+    """(set_key, shingles) for the wanted (row_key, set_key) rows; a repeated row can give its set again."""
 
     def read(batches):
+        seen: set[int] = set()
         for batch in batches:
+            new = [not (k in seen or seen.add(k)) for k in batch.column(0).to_pylist()]
+            if not any(new):
+                continue
+            if not all(new):
+                batch = batch.filter(pa.array(new))
             sets = list(shingle_sets(batch.column(1), n))
             bounds = np.cumsum([0, *map(len, sets)])
             flat = np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)
@@ -162,11 +173,21 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, n
                 "shingles": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)),
             })
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = texts.join(_sent(wanted), "doc_id").select("set_key", "text")
+    texts = docs.select(_row_key(id_col, text_col), F.col(text_col).alias("text"))
+    found = texts.join(_sent(wanted), "row_key").select("set_key", "text")
     return found.mapInArrow(read, "set_key long, shingles array<long>")
 
 
+def _once(sets: DataFrame, path: str) -> DataFrame:
+    """Every set once; tables without repeated rows are passed on as they are."""
+    repeated = sets.groupBy("set_key").count().where("count > 1").select("set_key")
+    if repeated.isEmpty():
+        return sets
+    repeated = _stored(repeated, f"{path}/repeated")
+    single = sets.join(_sent(repeated), "set_key", "left_anti")
+    return _stored(single.union(sets.join(_sent(repeated), "set_key").dropDuplicates(["set_key"])), f"{path}/once")
+
+
 # ---------------------------------------------------------------- inside one task
 
 
@@ -246,7 +267,7 @@ def _sent(keys: DataFrame) -> DataFrame:
 
 
 def _regions(described: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Members (region, set_key) of all regions that can hold links, and one document of each member."""
+    """Members (region, set_key) of all regions that can hold links, and one row of each member."""
     postings = described.select("set_key", F.explode("rare").alias("region"))
     regions = _stored(postings.groupBy("region").agg(
         F.min("set_key").alias("low"), F.max("set_key").alias("high"), F.count("*").alias("rows"),
@@ -255,9 +276,9 @@ def _regions(described: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     crowds = postings.join(_sent(regions.where("rows > 2").select("region")), "region").select("region", "set_key")
     members = _stored(couples.union(crowds.distinct()), f"{path}/members")
     sets = described.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"))
     enough = members.groupBy("set_key").count().join(sets, "set_key").where("count >= 1 + floor(size / 20)")
-    wanted = _stored(enough.select("set_key", "doc_id"), f"{path}/wanted")
+    wanted = _stored(enough.select("set_key", "row_key"), f"{path}/wanted")
     return members.join(_sent(wanted.select("set_key")), "set_key"), wanted
 
 
@@ -348,7 +369,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     path = new_work_dir(spark, "jaccard")
     described = _stored(_sets(docs, id_col, text_col, n, similarity), f"{path}/sets")
     members, wanted = _regions(described, path)
-    sets = _stored(_full_sets(docs, wanted, id_col, text_col, n), f"{path}/shingles")
+    sets = _once(_stored(_full_sets(docs, wanted, id_col, text_col, n), f"{path}/shingles"), path)
     links = _stored(similar_sets(members, sets, path, similarity, task_shingles), f"{path}/links")
     roots = components(links).select(F.col("key").alias("set_key"), "root")
     placed = described.select("doc_id", "n_shingles", "set_key").join(roots, "set_key", "left").withColumn(

@@ -61,6 +61,14 @@ def test_near_duplicates_equal_all_pairs(spark, task_shingles):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(shingles(t)) for t in texts]
 
 
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    one, two, three = (" ".join(f"{k}{i}" for i in range(60)) for k in ("a", "b", "c"))
+    rows = [(5, one), (5, two), (5, two), (2, one + " end"), (3, two + " end"), (None, three), (None, three), (4, three + " end")]
+    found = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = sorted(((r["doc_id"], r["component_id"]) for r in found), key=repr)
+    assert pairs == [(2, 2), (3, 3), (4, 4), (5, 2), (5, 3), (5, 3), (None, 4), (None, 4)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert jaccard.link_documents(docs_of(spark, ["a"]).limit(0)).collect() == []
 
