@@ -1,7 +1,6 @@
 import datetime as dt
 
-from builders import teamstats
-from conftest import rows_of
+from builders import rows_of, teamstats
 from diamondcast.operators import upsert as UP
 
 
