@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diamondcast.llm import bpe, decontamination, exact, jaccard, language, quality, shards, toxicity, urls, wrappers
+from diamondcast.llm import (
+    bpe, decontamination, exact, jaccard, language, quality, shards, token_counts, toxicity, urls, vector_codes, wrappers,
+)
 from diamondcast.llm.samples import id_bucket
 
 
@@ -80,3 +82,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark."""
     return decontamination.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, with its error and that of its label."""
+    return vector_codes.compress(_table(spark, data_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a training sequence."""
+    model = token_counts.read_model(tokenizer or os.environ["TOKENIZER_DIR"])
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), model)
