@@ -9,10 +9,14 @@ the session's shared work folder (see :mod:`diamondcast.session`).
 from __future__ import annotations
 
 import hashlib
+import json
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from diamondcast.functions import columns as C
 from diamondcast.operators import approx as AP
@@ -25,11 +29,12 @@ from diamondcast.operators import schedule as SC
 from diamondcast.operators import series as SE
 from diamondcast.operators import snapshots as SN
 from diamondcast.operators import standings as ST
+from diamondcast.operators import strength as SR
 from diamondcast.operators import upsert as UP
 from diamondcast.plans import scoring as SCO
 from diamondcast.plans import simulation as SIM
 from diamondcast.plans import training as TR
-from diamondcast.session import Versions, file_marks, new_work_dir, path_exists, work_root
+from diamondcast.session import Versions, file_marks, names_in, new_work_dir, path_exists, work_root
 from diamondcast.sources import circuits as CI
 from diamondcast.sources import logs as L
 from diamondcast.streaming import live as LV
@@ -47,7 +52,7 @@ def _teams(spark, data_dir) -> DataFrame:
 
 
 # Part of every stored table's key; raised when what the table holds changes.
-MATCHUP_LAYOUT = 4
+MATCHUP_LAYOUT = 5
 
 
 def _log(spark, data_dir, name) -> DataFrame:
@@ -59,9 +64,8 @@ def _log(spark, data_dir, name) -> DataFrame:
     return log if {f.name for f in schema} <= set(log.columns) else L.conform(log, schema)
 
 
-def _build_matchups(spark, data_dir, materialize: bool = True) -> DataFrame:
-    return M.build_matchups(_log(spark, data_dir, "teamstats"), _log(spark, data_dir, "pitching"),
-                            passthrough=True, materialize=materialize)
+def _build_matchups(spark, data_dir) -> DataFrame:
+    return M.build_matchups(_log(spark, data_dir, "teamstats"), _log(spark, data_dir, "pitching"), passthrough=True)
 
 
 def _matchup_versions(spark, data_dir) -> Versions:
@@ -69,6 +73,22 @@ def _matchup_versions(spark, data_dir) -> Versions:
     return Versions(spark, f"{work_root(spark)}/matchups-{key}")
 
 
+def _replace_matchups(versions: Versions, built: DataFrame) -> None:
+    """Store a matchups table in place of the older one; the older one stays if no game pairs up."""
+    path = versions.new()
+    L.write_by_season(built, path, "home_season")
+    if any(name.startswith("home_season=") for name in names_in(versions.spark, path)):
+        versions.publish(path, built.schema.json())
+
+
+def _read_matchups(versions: Versions) -> DataFrame | None:
+    path = versions.latest()
+    if path is None:
+        return None
+    schema = StructType.fromJson(json.loads(versions.note(path)))
+    return versions.spark.read.schema(schema).parquet(path)
+
+
 def stored_matchups(spark, data_dir, rebuild: bool = False) -> DataFrame:
     """The matchups table of ``data_dir``, built and stored on first use.
 
@@ -78,13 +98,10 @@ def stored_matchups(spark, data_dir, rebuild: bool = False) -> DataFrame:
     ``rebuild`` replaces the stored table. It is empty when no game pairs up.
     """
     versions = _matchup_versions(spark, data_dir)
-    path = versions.latest()
-    if rebuild or path is None:
-        path = versions.new()
-        L.write_by_season(_build_matchups(spark, data_dir), path, "home_season")
-        versions.publish(path)
-    schema = _build_matchups(spark, data_dir, materialize=False).schema
-    return spark.read.schema(schema).parquet(path)
+    if rebuild or versions.latest() is None:
+        _replace_matchups(versions, _build_matchups(spark, data_dir))
+    stored = _read_matchups(versions)
+    return _build_matchups(spark, data_dir).limit(0) if stored is None else stored
 
 
 def _matchups(spark, data_dir) -> DataFrame:
@@ -131,6 +148,20 @@ def matchup_feature_build(spark, data_dir):
     return stored_matchups(spark, data_dir, rebuild=True).select(*M.MATCHUP_COLUMNS)
 
 
+def matchups_from_yearly_files(spark, log_dir):
+    """Build the matchups table from delivered CSV files and replace the one stored for their folder.
+
+    ``log_dir`` holds one folder per circuit with its yearly files. No team file
+    raises; without pitching files every game takes the default starter values.
+    """
+    built = M.build_matchups(L.read_yearly_csv(spark, log_dir, "teamstats"),
+                             L.read_yearly_csv(spark, log_dir, "pitching"), passthrough=True)
+    versions = Versions(spark, f"{work_root(spark)}/matchups-{_key(log_dir, MATCHUP_LAYOUT)}")
+    _replace_matchups(versions, built)
+    stored = _read_matchups(versions)
+    return (built.limit(0) if stored is None else stored).select(*M.MATCHUP_COLUMNS)
+
+
 def incremental_matchup_refresh(spark, data_dir):
     """Keep a stored matchups table current as monthly deliveries arrive.
 
@@ -244,6 +275,10 @@ def season_standings(spark, data_dir):
     return ST.season_standings(_pairs(spark, data_dir), _teams(spark, data_dir))
 
 
+def schedule_adjusted_strength(spark, data_dir):
+    return SR.schedule_strength(_pairs(spark, data_dir), _teams(spark, data_dir))
+
+
 def division_ranks(spark, data_dir):
     teams = _teams(spark, data_dir)
     return ST.division_ranks(ST.season_standings(_pairs(spark, data_dir), teams), teams)
@@ -376,21 +411,42 @@ def model_store(spark, data_dir, team_only: bool = False, settings: TR.ModelSett
     Spark jobs, and running the kinds side by side keeps the cluster busy.
     """
     key = _key(_fingerprint(spark, data_dir), team_only, settings, MODEL_LAYOUT, MATCHUP_LAYOUT)
-    store = TR.ModelStore(spark, f"{work_root(spark)}/models-{key}")
-    missing = [k for k in TR.MODEL_KINDS if not store.exists(k)]
+    feats = FT.TEAM_FEATURES if team_only else FT.FULL_FEATURES
+    return _fitted(TR.ModelStore(spark, f"{work_root(spark)}/models-{key}"), TR.MODEL_KINDS, feats, settings,
+                   lambda: holdout_rows(spark, data_dir, team_only).where(~F.col("is_test")))
+
+
+def _fitted(store: TR.ModelStore, kinds: Sequence[str], feats: list[str], settings: TR.ModelSettings,
+            train: Callable[[], DataFrame]) -> TR.ModelStore:
+    """The store once it has all the kinds of models."""
+    missing = [k for k in kinds if not store.exists(k)]
     if missing:
-        rows = holdout_rows(spark, data_dir, team_only)
-        feats = FT.TEAM_FEATURES if team_only else FT.FULL_FEATURES
-        train = rows.where(~F.col("is_test"))
+        rows = train()
 
         def fit(kind):
-            store.save(kind, TR.fit_model(kind, train, feats, settings))
+            store.save(kind, TR.fit_model(kind, rows, feats, settings))
 
         with ThreadPoolExecutor(max_workers=len(missing)) as pool:
             list(pool.map(fit, missing))
     return store
 
 
+def models_before(spark, data_dir, season: int, kinds: Sequence[str] = TR.MODEL_KINDS,
+                  feats: list[str] = FT.FULL_FEATURES, settings: TR.ModelSettings = QUERY_SETTINGS) -> TR.ModelStore:
+    """The store of models fitted on all games before a season, fitting any missing ones.
+
+    Stores are keyed by the input files, the features and the season, so every
+    job that tests models on an unseen season shares them, and one that
+    was stopped goes on where it was.
+    """
+    team_only = not set(feats) <= set(FT.FULL_FEATURES)
+    key = _key(_fingerprint(spark, data_dir), season, feats, settings, MODEL_LAYOUT, MATCHUP_LAYOUT)
+    work_root(spark)
+    return _fitted(TR.ModelStore(spark, f"{work_root(spark)}/season-models-{key}"), kinds, feats, settings,
+                   lambda: model_rows(_matchups(spark, data_dir), team_only).where(
+                       F.col("season") < season).checkpoint(eager=True))
+
+
 def stratified_holdout(spark, data_dir):
     return holdout_rows(spark, data_dir).select("gid", "label", "is_test")
 
@@ -465,39 +521,81 @@ def model_reload_check(spark, data_dir):
     return out
 
 
+def _united(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def probability_calibration(spark, data_dir, season: int = SEASON):
+    """Predicted against actual home wins of a season by models that know only earlier ones."""
+    store = models_before(spark, data_dir, season)
+    test = model_rows(_matchups(spark, data_dir)).where(F.col("season") == season)
+    return _united(TR.calibration(TR.holdout_scores(store.load(kind), test), kind) for kind in TR.MODEL_KINDS)
+
+
+def starter_feature_gain(spark, data_dir, season: int = SEASON):
+    """How well each model predicts an unseen season with and without the starting-pitcher features."""
+    rows = model_rows(_matchups(spark, data_dir))
+    test = rows.where(F.col("season") == season)
+    sets = {"all": FT.FULL_FEATURES, "team": [f for f in FT.FULL_FEATURES if "sp_era" not in f and "sp_whip" not in f]}
+    with ThreadPoolExecutor(len(sets)) as pool:
+        stores = dict(zip(sets, pool.map(lambda feats: models_before(spark, data_dir, season, feats=feats), sets.values()),
+                          strict=True))
+    return _united(
+        TR.fit_quality(TR.holdout_scores(store.load(kind), test), kind).select(
+            "model", F.lit(name).alias("feature_set"), "n", "accuracy", "log_loss")
+        for name, store in stores.items() for kind in TR.MODEL_KINDS)
+
+
 # Seasons that train at the same time, each with its own copy of the rows in memory.
 BACKTEST_FITS = 6
 
 
+def _seasons(matchups: DataFrame) -> list[int]:
+    return sorted(r[0] for r in matchups.select("home_season").distinct().collect() if r[0] is not None)
+
+
 def season_backtest(spark, data_dir):
     """Train the boosted model on earlier seasons and test on each later one.
 
-    The per-season fits are independent and run concurrently.
+    The per-season fits are independent and run concurrently. Their models are
+    stored, so a run that was stopped goes on with the seasons it had not reached.
     """
-    work_root(spark)
-    rows = model_rows(_matchups(spark, data_dir)).checkpoint(eager=True)
-    seasons = sorted(r["season"] for r in rows.select("season").distinct().collect())
-
-    def one(y):
-        train = rows.where(F.col("season") < y)
-        test = rows.where(F.col("season") == y)
-        model = TR.fit_model("boosted", train, FT.FULL_FEATURES, QUERY_SETTINGS)
-        scored = TR.holdout_scores(model, test)
-        n_train = train.count()
-        return scored.agg(
-            F.lit(y).cast("int").alias("season"), F.lit(n_train).cast("long").alias("n_train"),
+    matchups = _matchups(spark, data_dir)
+    seasons = _seasons(matchups)[1:]
+    # Each fit is a long series of small jobs, so some seasons train side by side.
+    with ThreadPoolExecutor(max_workers=BACKTEST_FITS) as pool:
+        stores = list(pool.map(lambda y: models_before(spark, data_dir, y, kinds=("boosted",)), seasons))
+    rows = model_rows(matchups)
+    sizes = {r["season"]: r["count"] for r in rows.groupBy("season").count().collect() if r["season"] is not None}
+    return _united(
+        TR.holdout_scores(store.load("boosted"), rows.where(F.col("season") == y)).agg(
+            F.lit(y).cast("int").alias("season"),
+            F.lit(sum(n for x, n in sizes.items() if x < y)).cast("long").alias("n_train"),
             F.count(F.lit(1)).alias("n_test"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
             F.avg(F.col("label").cast("double")).alias("home_share"),
-        ).checkpoint(eager=True)
+        ) for y, store in zip(seasons, stores, strict=True))
 
-    # Each fit is a long series of small jobs, so some seasons train side by side.
+
+def projection_backtest(spark, data_dir):
+    """Every season's wins as projected from the season before, beside the wins that teams then had.
+
+    Each projection comes from the teams' last states of the season before and a
+    network that was trained on earlier seasons only.
+    """
+    matchups, teams = _matchups(spark, data_dir), _teams(spark, data_dir)
+    seasons = _seasons(matchups)
+    seasons = [y for y in seasons if y - 1 in seasons]
     with ThreadPoolExecutor(max_workers=BACKTEST_FITS) as pool:
-        out = list(pool.map(one, seasons[1:]))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+        stores = list(pool.map(lambda y: models_before(spark, data_dir, y, ("neural",), FT.TEAM_FEATURES), seasons))
+    path = new_work_dir(spark, "closing-states")
+    SN.closing_states(matchups).write.parquet(path)
+    states = spark.read.parquet(path)
+    boards = [
+        SCO.season_leaderboard(states.where(F.col("season") == y - 1).drop("season"), teams, store.load("neural")).select(
+            "circuit_id", F.lit(y).cast("int").alias("season"), "team", "proj_wins", F.col("rank").alias("proj_rank"))
+        for y, store in zip(seasons, stores, strict=True)]
+    return ST.projected_and_actual(_united(boards), season_standings(spark, data_dir))
 
 
 # ------------------------------------------------------------ scoring

@@ -1,38 +1,37 @@
 """Pair each game's home and visitor rows.
 
 A game is the set of team rows sharing a trimmed gid. Its home rows ('h') and
-visitor rows ('v') are paired by an equi-join on gid, so repeated or corrected
+visitor rows ('v') are paired, each with each, so repeated or corrected
 rows multiply, and a game missing a side gives no row. A gid holds a handful
-of rows, so the join's key groups are small however many games there are.
+of rows, so the groups are small however many games there are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diamondcast.functions import columns as C
 from diamondcast.operators import history as H
-from diamondcast.session import work_root
 
 
 def pair_sides(rows: DataFrame, key: str = "gid", side_col: str = "side") -> DataFrame:
-    """Join each game's home rows to its visitor rows.
+    """Pair each game's home rows with its visitor rows.
 
-    The rows are hash-partitioned on the game id once and joined with
-    themselves; the side test names both sides (``a.side || b.side = 'hv'``),
-    so the optimizer cannot push a different filter into each side. Both join
-    inputs are then the same exchange, Spark reuses its shuffle output, and
-    the upstream windows run once instead of once per side.
+    One shuffle brings a game's few rows together; its home rows and its visitor
+    rows become two lists, and every pair of them a row. So whatever computes
+    the rows runs once. Rows without a key or on neither side pair with nothing.
     """
-    shared = rows.repartition(key)
-    a, b = shared.alias("a"), shared.alias("b")
-    both = F.concat(F.col(f"a.{side_col}"), F.col(f"b.{side_col}")) == F.lit("hv")
-    joined = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & both, "inner")
-    return joined.select(
-        *[F.col(f"a.{c}").alias(f"home_{c}") for c in rows.columns],
-        *[F.col(f"b.{c}").alias(f"vis_{c}") for c in rows.columns],
+    row = F.struct(*rows.columns)
+    games = rows.where(F.col(key).isNotNull() & F.col(side_col).isin("h", "v")).groupBy(F.col(key).alias("_game")).agg(
+        *[F.collect_list(F.when(F.col(side_col) == side, row)).alias(side) for side in ("h", "v")])
+    paired = games.select(F.explode("h").alias("h"), "v").select("h", F.explode("v").alias("v"))
+    return paired.select(
+        *[F.col(f"h.{c}").alias(f"home_{c}") for c in rows.columns],
+        *[F.col(f"v.{c}").alias(f"vis_{c}") for c in rows.columns],
     )
 
 
@@ -61,31 +60,43 @@ MATCHUP_COLUMNS = [
 ]
 
 
-def build_matchups(teamstats: DataFrame, pitching: DataFrame, passthrough: bool = False,
-                   materialize: bool = True) -> DataFrame:
+def build_matchups(teamstats: DataFrame, pitching: DataFrame, passthrough: bool = False) -> DataFrame:
     """One pre-game feature row per home/visitor pair of every game.
 
     With ``passthrough``, every other teamstats column is carried under both
-    prefixes after the feature columns. With ``materialize`` the per-team
-    features are checkpointed before pairing.
+    prefixes after the feature columns.
     """
-    extra: Sequence[str] = []
-    if passthrough:
-        used = {"gid", "team", "date"}
-        extra = [c for c in teamstats.columns if c not in used]
-    feats = H.team_game_features(teamstats, pitching, keep=extra)
-    if materialize:
-        # Each join side would otherwise re-run the upstream windows (column
-        # pruning makes the two sides' plans differ, so Spark cannot reuse
-        # one shuffle); a reliable checkpoint in the shared folder computes
-        # them once and cuts the lineage.
-        work_root(feats.sparkSession)
-        feats = feats.checkpoint(eager=True)
-    paired = pair_sides(feats)
+    used = {"gid", "team", "date"}
+    extra: Sequence[str] = [c for c in teamstats.columns if c not in used] if passthrough else []
+    paired = pair_sides(H.team_game_features(teamstats, pitching, keep=extra))
     tail = [f"home_{c}" for c in extra] + [f"vis_{c}" for c in extra]
     return paired.select(*MATCHUP_COLUMNS, *tail)
 
 
+# What stored matchups of older layouts lack: the day and starter values that stand in.
+UNDATED = dt.date(2024, 1, 1)
+STARTER_DEFAULTS = {f"{side}_{name}": value for side in ("home", "vis")
+                    for name, value in (("sp_era", C.DEFAULT_ERA), ("sp_whip", C.DEFAULT_WHIP))}
+
+
+def upgrade_matchups(stored: DataFrame) -> DataFrame:
+    """Add the date, season and starter columns that a stored matchups table of an older layout lacks.
+
+    An absent date is the table's ``date``, or else 1 January 2024. An absent
+    season is the year of the game's date, 0 where that is NULL. Absent ERA and WHIP
+    columns take the default starter values. Present columns keep their values,
+    so a table in the current layout comes back unchanged.
+    """
+    def absent(columns: dict) -> dict:
+        return {name: value for name, value in columns.items() if name not in stored.columns}
+
+    day = F.col("date").cast("date") if "date" in stored.columns else F.lit(UNDATED)
+    dated = stored.withColumns(absent({"home_date": day, "vis_date": day}))
+    seasons = {f"{side}_season": F.coalesce(F.year(f"{side}_date"), F.lit(0)) for side in ("home", "vis")}
+    return dated.withColumns(absent(seasons)).withColumns(
+        absent({name: F.lit(value) for name, value in STARTER_DEFAULTS.items()}))
+
+
 def team_game_log(matchups: DataFrame) -> DataFrame:
     """Long form of the matchups: one row per game and side, that side's state.
 

@@ -44,6 +44,13 @@ def latest_team_state(matchups: DataFrame, season: int = DEFAULT_SEASON) -> Data
     )
 
 
+def closing_states(matchups: DataFrame) -> DataFrame:
+    """Each team's latest pre-game state of every season, with the guarded ratio, in one pass."""
+    best = M.team_game_log(matchups).groupBy("season", "team").agg(
+        F.max_by(F.struct(*STATE_STATS), _latest_key(*STATE_STATS)).alias("s"))
+    return best.select("season", "team", "s.*").withColumn("pyth", C.pythagorean_guarded("roll_b_r", "roll_p_r"))
+
+
 def last_n(apps: DataFrame, n: int = 5, tail: tuple[str, ...] = ("sp_era", "sp_whip")) -> DataFrame:
     """Each team's ``n`` latest appearances, ranked from 1 (latest)."""
     # The reverse of ascending (date nulls last, gid, tail...).

@@ -186,6 +186,14 @@ def leaderboard(points: DataFrame, keys: Sequence[str] = ("circuit_id",)) -> Dat
     )
 
 
+def projected_and_actual(projected: DataFrame, table: DataFrame) -> DataFrame:
+    """Projected wins and rank per (circuit_id, season, team) beside the team's games, wins and rank in the standings."""
+    w = Window.partitionBy("circuit_id", "season").orderBy(F.desc("wins"), "team")
+    return projected.join(table, ["circuit_id", "season", "team"]).select(
+        "circuit_id", "season", "team", "proj_wins", "proj_rank", "games", "wins",
+        F.row_number().over(w).cast("int").alias("actual_rank"))
+
+
 def _sql():
     from diamondcast.functions import sql as Q
     from diamondcast.operators.matchups import MATCHUP_PAIRS_SQL

@@ -209,6 +209,24 @@ def accuracy(scored: DataFrame, name: str) -> DataFrame:
     )
 
 
+def fit_quality(scored: DataFrame, name: str) -> DataFrame:
+    """Rows, accuracy and log loss of one model's scores; a probability counts as at least 1e-15."""
+    given = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    return scored.agg(
+        F.lit(name).alias("model"), F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(-F.log(F.greatest(given, F.lit(1e-15)))).alias("log_loss"),
+    )
+
+
+def calibration(scored: DataFrame, name: str, bins: int = 10) -> DataFrame:
+    """Mean predicted chance and share of actual home wins per range of predicted chances."""
+    of = F.least(F.floor(F.lit(bins) * F.col("probability")), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(F.lit(name).alias("model"), of.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("home_share"))
+
+
 # ---------------------------------------------------------------- storage
 
 

@@ -12,6 +12,9 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -66,7 +69,28 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under :func:`work_root` for one job run."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    passing = _PASSING.get()
+    if passing is not None:
+        passing.append(path)
+    return path
+
+
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside at the end; a result to keep goes to a folder made before."""
+    made: list[str] = []
+    outer = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for path in made:
+            fs, p = _fs(spark, path)
+            fs.delete(p, True)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -98,6 +122,28 @@ def file_marks(spark: SparkSession, path: str) -> list[str]:
     return sorted(marks)
 
 
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """Sorted paths of all files below ``path``, on any file system Spark can reach."""
+    fs, p = _fs(spark, path)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            found.append(files.next().getPath().toString())
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a text file, without its end; empty for an empty file."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return (reader.readLine() or "").removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
 class Versions:
     """Complete copies of a stored thing under one folder, of which the newest counts.
 
@@ -114,10 +160,16 @@ class Versions:
         """Folder for a copy that isn't visible yet."""
         return f"{self.root}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def publish(self, path: str) -> None:
-        """Make a finished copy the newest one."""
+    def publish(self, path: str, note: str = "") -> None:
+        """Make a finished copy the newest one; ``note`` is a line to keep beside it."""
         fs, marker = _fs(self.spark, f"{path}.done")
-        fs.create(marker, True).close()
+        out = fs.create(marker, True)
+        out.write(bytearray(note.encode()))
+        out.close()
+
+    def note(self, path: str) -> str:
+        """The line kept beside a finished copy."""
+        return first_line(self.spark, f"{path}.done")
 
     def latest(self) -> str | None:
         """Folder of the newest finished copy."""

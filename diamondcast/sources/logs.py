@@ -7,15 +7,17 @@ schema, never by position, and the season always comes from the file name.
 
 from __future__ import annotations
 
-import os
+import csv
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from diamondcast.functions import columns as C
+from diamondcast.session import files_under, first_line
 from diamondcast.sources.schemas import PITCHING_SCHEMA, SCHEMAS, TEAMSTATS_SCHEMA
 
 
@@ -27,13 +29,17 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast known columns by name, add absent known columns as NULL and keep
     unknown columns after them, so yearly layouts union by name."""
-    present = set(df.columns)
-    known = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
+    kinds = dict(df.dtypes)
+
+    def typed(f: T.StructField):
+        if f.name not in kinds:
+            return F.lit(None).cast(f.dataType)
+        # A column with blanks may have been delivered as 3.0 for 3.
+        whole = kinds[f.name] == "string" and isinstance(f.dataType, T.IntegralType)
+        return (F.col(f.name).cast("double") if whole else F.col(f.name)).cast(f.dataType)
+
     extra = [F.col(c) for c in df.columns if c not in schema.fieldNames()]
-    return df.select(*known, *extra)
+    return df.select(*[typed(f).alias(f.name) for f in schema.fields], *extra)
 
 
 def empty_log(spark: SparkSession, kind: str) -> DataFrame:
@@ -46,38 +52,53 @@ _FILE_RE = {
 }
 
 
-def yearly_files(root: str, kind: str, years: Iterable[int] | None = None) -> list[str]:
-    """Delivered files of one kind under ``root`` (one folder per circuit)."""
+def yearly_files(spark: SparkSession, root: str, kind: str, years: Iterable[int] | None = None) -> list[str]:
+    """Delivered files of one kind under ``root`` (one folder per circuit), on any file system."""
     wanted = None if years is None else {int(y) for y in years}
-    found = []
-    for dirpath, _, names in os.walk(root):
-        for name in names:
-            m = _FILE_RE[kind].match(name)
-            if m and (wanted is None or int(m.group(1)) in wanted):
-                found.append(os.path.join(dirpath, name))
-    return sorted(found)
+    names = [(path, _FILE_RE[kind].match(path.rsplit("/", 1)[-1])) for path in files_under(spark, root)]
+    return [path for path, m in names if m and (wanted is None or int(m.group(1)) in wanted)]
+
+
+# What the reader puts for an empty field; a character that no text has, so that quoted empty texts stay apart.
+NO_VALUE = "\x00"
+# Headers read at the same time.
+HEADER_THREADS = 16
+
+
+def file_layouts(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """Files by their header, the columns in delivered order. Files without a header line are left out."""
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        lines = list(pool.map(lambda path: first_line(spark, path), paths))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for path, line in zip(paths, lines, strict=True):
+        if line:
+            found.setdefault(tuple(next(csv.reader([line]))), []).append(path)
+    return found
 
 
 def read_yearly_csv(spark: SparkSession, root: str, kind: str, years: Iterable[int] | None = None) -> DataFrame:
     """Read every delivered ``kind`` file under ``root`` by column name.
 
-    Each file is read with its own header, so files whose columns come in a
-    different order or lack some columns still bind correctly; the results are
-    unioned by name. ``source_file`` is the path relative to ``root`` when the
-    file does not carry one. No team file raises; no pitching file gives an
-    empty typed table, so every game then takes the default starter values.
+    Files with the same header are read together, so there are as many reads as
+    layouts, however many files were delivered; the results are united by name, and a
+    known column that a layout lacks is NULL. An unquoted empty field is NULL, a quoted one an empty text,
+    and quoted text keeps its blanks, quotes and line breaks. ``source_file`` is the
+    file's folder and name if it carries none. No team file raises; no pitching
+    file gives an empty typed table, so every game then takes the default starter values.
     """
-    paths = yearly_files(root, kind, years)
-    if not paths:
+    layouts = file_layouts(spark, yearly_files(spark, root, kind, years))
+    if not layouts:
         if kind == "teamstats":
             raise FileNotFoundError(f"no team game log file under {root}")
         return empty_log(spark, kind)
     out = None
-    for path in paths:
-        raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
-        rel = os.path.relpath(path, root).replace(os.sep, "/")
-        if "source_file" not in raw.columns:
-            raw = raw.withColumn("source_file", F.lit(rel))
+    for header, paths in layouts.items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        # Line breaks inside fields mean that one task reads a file: a season of one circuit.
+        raw = spark.read.schema(schema).csv(paths, header=True, enforceSchema=False, multiLine=True, escape='"',
+                                            nullValue=NO_VALUE)
+        if "source_file" not in header:
+            raw = raw.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), "[^/]+/[^/]+$", 0))
         part = conform(raw, SCHEMAS[kind])
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out

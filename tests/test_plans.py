@@ -33,3 +33,8 @@ def test_downstream_jobs_read_the_stored_matchups(spark, small_dir):
     p = plan(again)
     assert "Window" not in p and "matchups-" in p
     assert again.count() == first.count()
+
+
+def test_games_pair_in_one_shuffle(spark, small_dir):
+    p = plan(jobs.matchup_pairs(spark, small_dir))
+    assert p.count("FileScan") == 1 and p.count("Exchange hashpartitioning") == 1 and "Join" not in p
