@@ -5,11 +5,15 @@ that hold them: elements that only some pages have are optional, runs of the sam
 element become a repeated group, text that the pages agree on is fixed, and text
 that differs is a slot. The result is a regular expression without unions, the
 host's wrapper. Fixed text is template; the article is what stands in slots. Where
-pages mark their articles with article or main elements, only these are read.
-
-All pages take part. Each task aligns its own pages and passes the wrapper on as
-rows of places, texts and page counts, which Spark adds up. Only fixed text of the
-template is kept for a host, so its size doesn't grow with the number of pages.
+pages mark their articles with article or main elements, only these are read, and
+their headings stay even if all pages share them. Elements whose tag, class or role
+says that they hold menus, comments, adverts and the like are left out. These rules
+are the same for hosts of every size.
+
+All pages take part, those of one URL once. Each task aligns its own pages and
+passes the wrapper on as rows of places, texts and page counts, which Spark adds up.
+Only fixed text of the template is kept for a host, so its size doesn't grow with
+the number of pages.
 """
 
 from __future__ import annotations
@@ -18,12 +22,14 @@ import functools
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from diamondcast.llm.tables import sent
 from diamondcast.session import new_work_dir
 
 # Elements without an end tag; elements whose start ends an open one of the same kind.
@@ -32,105 +38,155 @@ SELF_CLOSING = set("p li dt dd tr td th option".split())
 # Elements inside a line of text; all others start a new block.
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time "
              "tt u var wbr ins del big label".split())
-# Elements that never hold text of the article.
-SKIPPED = set("head title script style noscript template iframe object svg canvas audio video nav footer aside form "
-              "button select textarea menu dialog".split())
-# Words in class, id or role that mark such parts, for hosts with too few pages to compare.
+# Elements that never hold text of the article, and such whose content isn't markup.
+SKIPPED = set("head template iframe object svg canvas audio video nav footer aside form "
+              "button select menu dialog".split())
+RAW = set("title script style noscript textarea".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Words in class or role that mark parts beside the article.
 MARKS = set("ad ads advert adverts advertisement advertising banner sponsored sponsor promo promotion cookie cookies "
-            "consent notice notices alert popup modal overlay newsletter subscribe signup share sharing social related "
-            "recommended sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header comment comments "
-            "reply replies discussion disqus toolbar widget pagination pager search login".split())
+            "consent popup modal overlay newsletter subscribe share sharing sidebar complementary menu nav navbar "
+            "navigation breadcrumb breadcrumbs footer contentinfo comment comments reply replies disqus toolbar pagination "
+            "pager".split())
+COMMENTS = set("comment comments reply replies".split())
+# A header with one of these words is the article's own.
+OWN = set("article content entry post story".split())
 ARTICLES = ("article", "main")
-# Pages from which a host's wrapper alone decides, and from which it decides outside of article elements.
-ENOUGH_PAGES = 5
-FEW_PAGES = 3
-# Fixed text is on so many percent of the pages that have its place, and the place on so many percent of all.
+# Fixed text is on so many pages and on so many percent of those that have its place, and the place on so many
+# percent of all.
+SHARED_PAGES = 5
 FIXED_PERCENT = 90
 PLACE_PERCENT = 10
 # Pages of one host, and characters of all pages, that a task aligns before it passes their wrappers on.
 HELD_PAGES = 64
 HELD_CHARS = 1 << 24
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|[^<]+|<", re.S | re.I)
-_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAME = re.compile(r"</?([a-zA-Z][\w:-]*)")
+_STOP = re.compile(r""">|=\s*["']""")
+_WORDS_OF = re.compile(r"(?<![\w-])(?:class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def pieces(page: str) -> Iterator[tuple[str, str, str]]:
+    """Texts and tags of a page: ("", "", text), ("<", tag, attributes) and (">", tag, "").
+
+    Comments, scripts and styles are left out. A tag ends at the first ">" outside
+    of quoted values; once a quote turns out not to end, at the first ">". So the page is
+    read forward in one go, whatever it holds.
+    """
+    at, size, quotes = 0, len(page), True
+    last = page.rfind(">")
+    while at < size:
+        start = page.find("<", at)
+        start = size if start < 0 else start
+        if start > at:
+            yield "", "", page[at:start]
+        if page.startswith(("<!", "<?"), start):
+            mark = "-->" if page.startswith("<!--", start) else ">"
+            end = page.find(mark, start + 2)
+            at = size if end < 0 else end + len(mark)
+            continue
+        name = _NAME.match(page, start) if start < last else None
+        if not name:
+            if start < size:
+                yield "", "", "<"
+            at = start + 1
+            continue
+        end = name.end()
+        while quotes:
+            stop = _STOP.search(page, end)
+            if stop and stop[0] == ">":
+                end = stop.start()
+                break
+            end = page.find(stop[0][-1], stop.end()) + 1 if stop else 0
+            quotes = end > 0
+        if not quotes:
+            end = page.find(">", name.end())
+        tag, at = name[1].lower(), end + 1
+        if page[start + 1] == "/":
+            yield ">", tag, ""
+        elif tag in RAW:
+            close = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
+            at = close.end() if close else size
+        else:
+            yield "<", tag, page[name.end() : end]
+
+
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """Token stream of a page: ("<", label), (">", tag) and ("", text).
 
-    A label is the tag followed by the words of its class and role, and after a
-    "#" those of its id, which may be the page's own. Comments, scripts and
-    styles are left out, and missing end tags added.
+    A label is the tag followed by the words of its class and role. Missing end tags are added.
     """
     stack: list[str] = []
-    for m in _TOKEN.finditer(page):
-        tag = (m[3] or "").lower()
-        if not tag:
-            if not m[1] and not m[0].startswith(("<!", "<?")):
-                yield "", m[0]
-        elif m[2]:
-            if tag in stack:
-                while True:
-                    top = stack.pop()
-                    yield ">", top
-                    if top == tag:
-                        break
+    held: Counter[str] = Counter()
+
+    def close(count: int) -> Iterator[tuple[str, str]]:
+        for _ in range(count):
+            top = stack.pop()
+            held[top] -= 1
+            yield ">", top
+
+    for kind, tag, value in pieces(page):
+        if not kind:
+            yield "", value
+        elif kind == ">":
+            if held[tag]:
+                yield from close(1 + next(i for i, t in enumerate(reversed(stack)) if t == tag))
         else:
-            if tag in SELF_CLOSING and tag in stack:
-                inner = stack[len(stack) - stack[::-1].index(tag) - 1 :]
-                if all(t == tag or t in INLINE for t in inner):
-                    for top in reversed(inner):
-                        stack.pop()
-                        yield ">", top
-            words: dict[bool, set[str]] = {False: set(), True: set()}
-            for name, *value in _NAMES.findall(m[4]) if m[4] and tag not in ("html", "body") else ():
-                words[name.lower() == "id"].update(w.lower() for w in _WORD.findall("".join(value)))
-            yield "<", " ".join([tag, *sorted(words[False]), *(["#", *sorted(words[True])] if words[True] else [])])
-            if tag in VOID or m[4].endswith("/"):
+            if tag in SELF_CLOSING and held[tag]:
+                above = next(i for i, t in enumerate(reversed(stack)) if t == tag or t not in INLINE)
+                if stack[-1 - above] == tag:
+                    yield from close(1 + above)
+            words = [w.lower() for found in _WORDS_OF.findall(value) for w in _WORD.findall("".join(found))]
+            yield "<", " ".join([tag, *(words if tag not in ("html", "body") else ())])
+            if tag in VOID or value.endswith("/"):
                 yield ">", tag
             else:
                 stack.append(tag)
-    for top in reversed(stack):
-        yield ">", top
+                held[tag] += 1
+    yield from close(len(stack))
 
 
-def serves_site(label: str, by_words: bool) -> bool:
-    """Whether an element holds menus, notices, comments and the like, by its tag or also by its words."""
+def serves_site(label: str, in_article: bool) -> bool:
+    """Whether an element holds menus, notices, comments and the like, by its tag, class or role."""
     tag, *words = label.split(" ")
-    if tag in SKIPPED or not by_words:
-        return tag in SKIPPED
-    if tag == "article":
-        return not {"comment", "comments", "reply"}.isdisjoint(words)
-    return tag not in ("html", "body", "main") and not MARKS.isdisjoint(words)
-
-
-def blocks(page: str, by_words: bool = False) -> Iterator[tuple[str, str]]:
+    if tag in SKIPPED or tag == "header":
+        return tag in SKIPPED or not in_article
+    if tag in ARTICLES:
+        return not COMMENTS.isdisjoint(words)
+    if tag in HEADINGS or tag in ("html", "body"):
+        return False
+    # "side-bar" is a sidebar, too.
+    words += [a + b for a, b in zip(words, words[1:], strict=False)]
+    return not MARKS.isdisjoint(words) or ("header" in words and not in_article and OWN.isdisjoint(words))
+
+
+def blocks(page: str) -> Iterator[tuple[str, str]]:
     """Block elements and their lines of text: ("<", label), (">", tag) and ("", text).
 
     Elements that serve the site are left out. Character references are decoded,
     and white space inside a line is one space.
     """
     line: list[str] = []
-    skipped = 0
+    skipped = articles = 0
     for kind, value in tokens(page):
         if not kind:
             if not skipped:
                 line.append(value)
             continue
-        block = value.split(" ")[0] not in INLINE
+        tag = value.split(" ")[0]
+        block = tag not in INLINE
         if block and line:
             if text := " ".join(html.unescape("".join(line)).split()):
                 yield "", text
             line.clear()
-        if kind == "<" and (skipped or serves_site(value, by_words)):
+        if kind == "<" and (skipped or serves_site(value, articles > 0)):
             skipped += 1
         elif skipped:
             skipped -= 1
         elif block:
-            yield kind, value.partition(" #")[0]
+            articles += (tag in ARTICLES) * (1 if kind == "<" else -1)
+            yield kind, value
     if text := " ".join(html.unescape("".join(line)).split()):
         yield "", text
 
@@ -169,29 +225,38 @@ def _close(element: list, counts: dict) -> None:
 
 
 def align(one: list, two: list) -> list:
-    """Wrapper that fits what either wrapper fits.
+    """Wrapper that fits what either wrapper fits, made from both.
 
     Elements match by label in order; one that the other side lacks becomes
     optional where it stands. Texts are added up in the first wrapper.
     """
-    children: dict = {}
-    left, right = list(one[4]), list(two[4])
-    while left or right:
-        if left and (left[0] not in two[4] or not right):
-            label = left.pop(0)
-        elif right and right[0] not in one[4]:
-            label = right.pop(0)
-        else:
-            label = left.pop(0)
-            right.remove(label)
-        a, b = one[4].get(label), two[4].get(label)
-        if a and b:
-            children[label] = align(a, b)
-        else:
-            children[label] = [0, *(a or b)[1:]]
-    for text, pages in two[3].items():
-        one[3][text] = one[3].get(text, 0) + pages
-    return [min(one[0], two[0]), max(one[1], two[1]), one[2] + two[2], one[3], children]
+    todo = [(one, two)]
+    while todo:
+        a, b = todo.pop()
+        a[0], a[1], a[2] = min(a[0], b[0]), max(a[1], b[1]), a[2] + b[2]
+        for text, pages in b[3].items():
+            a[3][text] = a[3].get(text, 0) + pages
+        # What only the second has stands before the next element that both have.
+        children: dict = {}
+        right = iter(b[4].items())
+        for label, child in a[4].items():
+            if label in b[4]:
+                for other, found in right:
+                    if other == label:
+                        break
+                    if other not in a[4]:
+                        found[0] = 0
+                        children[other] = found
+                todo.append((child, b[4][label]))
+            else:
+                child[0] = 0
+            children[label] = child
+        for other, found in right:
+            if other not in a[4]:
+                found[0] = 0
+                children[other] = found
+        a[4] = children
+    return one
 
 
 def expression(wrapper: list) -> str:
@@ -225,31 +290,30 @@ def wrapper_rows(wrapper: list) -> Iterator[tuple[int, int | None, int]]:
         todo += [(_place(place, label), child) for label, child in children.items()]
 
 
-def article_text(page: str, fixed: frozenset[str] = frozenset(), pages: int = 1) -> str:
+def article_text(page: str, fixed: frozenset[str] = frozenset()) -> str:
     """Text of the article, in page order, its blocks joined by a space.
 
-    ``fixed`` has the template's texts as "place:text", found on ``pages`` pages
-    of the host. If the page has article or main elements, all of them are read
-    and nothing else.
+    ``fixed`` has the template's texts as "place:text". If the page has article or
+    main elements, all of them are read and nothing else.
     """
-    by_words = pages < ENOUGH_PAGES
-    places, marked = [0], [False]
+    places, tags, articles = [0], [""], 0
     inside: list[str] = []
     outside: list[str] = []
     has_article = False
-    for kind, value in blocks(page, by_words):
+    for kind, value in blocks(page):
         if kind == "<":
-            places.append(_place(places[-1], value))
-            marked.append(marked[-1] or value.split(" ")[0] in ARTICLES)
+            places.append(_place(places[-1], value) if fixed else 0)
+            tags.append(value.split(" ")[0])
+            articles += tags[-1] in ARTICLES
         elif kind == ">":
             places.pop()
-            marked.pop()
+            articles -= tags.pop() in ARTICLES
         else:
-            has_article |= marked[-1]
+            has_article |= articles > 0
             template = fixed and f"{places[-1]}:{_key(value)}" in fixed
-            if marked[-1] and (by_words or not template):
+            if articles and (tags[-1] in HEADINGS or not template):
                 inside.append(value)
-            elif not marked[-1] and not template:
+            elif not articles and not template:
                 outside.append(value)
     return " ".join(inside if has_article else outside)
 
@@ -258,10 +322,21 @@ def _host(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
 
 
+def _one_per_url(pages: DataFrame) -> DataFrame:
+    """(url, html) with one page for each URL; pages without a URL stay."""
+    path = new_work_dir(pages.sparkSession, "urls")
+    pages.where("url IS NOT NULL").groupBy("url").count().where("count > 1").select("url").write.parquet(path)
+    repeated = pages.sparkSession.read.parquet(path)
+    if repeated.isEmpty():
+        return pages
+    repeated = sent(repeated)
+    return pages.join(repeated, "url", "left_anti").union(pages.join(repeated, "url", "left_semi").dropDuplicates(["url"]))
+
+
 def infer_templates(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Fixed text of every host's wrapper over all its pages: (host, pages, fixed).
 
-    ``pages`` counts those with text, and ``fixed`` lists "place:text" keys. A
+    ``pages`` counts those with text, copies under one URL once, and ``fixed`` lists "place:text" keys. A
     place that few pages have belongs to these pages and not to the template.
     """
 
@@ -290,12 +365,13 @@ def infer_templates(pages: DataFrame, url_col: str = "url", html_col: str = "htm
         return pa.record_batch({"host": pa.array(host, pa.string()), "place": pa.array(place, pa.int64()),
                                 "text": pa.array(text, pa.int64()), "pages": pa.array(count, pa.int64())})
 
-    read = pages.select(_host(url_col).alias("host"), F.col(html_col).alias("html"))
+    read = _one_per_url(pages.select(F.col(url_col).alias("url"), F.col(html_col).alias("html"))).select(
+        _host("url").alias("host"), "html")
     rows = read.mapInArrow(per_task, "host string, place long, text long, pages long")
     path = new_work_dir(pages.sparkSession, "wrappers")
-    # Texts and places of one or two pages are no template, and most rows are such.
+    # Texts and places of few pages are no template, and most rows are such.
     rows.groupBy("host", "place", "text").agg(F.sum("pages").alias("n")).where(
-        (F.col("n") >= FEW_PAGES) | F.col("place").isNull()).write.parquet(path)
+        (F.col("n") >= SHARED_PAGES) | F.col("place").isNull()).write.parquet(path)
     rows = pages.sparkSession.read.parquet(path)
     hosts = rows.where("place IS NULL").select("host", F.col("n").alias("pages"))
     places = rows.where("place IS NOT NULL AND text IS NULL").select("host", "place", F.col("n").alias("having"))
@@ -313,7 +389,8 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
 
     Character references are decoded, white space inside a block is one space,
     and blocks are joined by one space. Null and empty pages, and pages without
-    text, give an empty text. Pages whose URL names no host form one group.
+    text, give an empty text. Very long pages, deep nesting and unclosed tags are read
+    in full. Pages whose URL names no host form one group.
     Repeated rows stay.
     """
 
@@ -321,8 +398,8 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
         keys = functools.lru_cache(64)(lambda fixed: frozenset(fixed.split()))
         for batch in batches:
             made = []
-            for page, fixed, count in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
-                text = article_text(page or "", keys(fixed or ""), count or 0)
+            for page, fixed in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
+                text = article_text(page or "", keys(fixed or ""))
                 # Where all pages are copies of one, all their text is fixed.
                 made.append(text or article_text(page or ""))
             yield pa.record_batch({
@@ -333,5 +410,5 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     templates = infer_templates(pages, url_col, html_col)
     read = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.col(html_col).alias("html"), _host(url_col).alias("host"))
-    return read.join(templates, "host", "left").select("page_id", "url", "html", "fixed", "pages").mapInArrow(
+    return read.join(templates, "host", "left").select("page_id", "url", "html", "fixed").mapInArrow(
         run, "page_id long, url string, text string, n_chars long")

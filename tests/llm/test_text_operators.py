@@ -188,8 +188,8 @@ def test_articles_of_marked_and_plain_templates(spark):
                    "<aside>Notice</aside><div class='user-comments'>Nice!</div></article>") for i in range(3)]
     plain = [page(f"<div class='side bar'>Links</div><div id=story><h2>Head {i}</h2><p>{'text %d ' % i * 30}</p></div>",
                   "<script>var a = '<p>no</p>';</script>") for i in range(3)]
-    rows = [(i, "http://a.org/1", h) for i, h in enumerate(marked)]
-    rows += [(10 + i, "http://b.org/1", h) for i, h in enumerate(plain)]
+    rows = [(i, f"http://a.org/{i}", h) for i, h in enumerate(marked)]
+    rows += [(10 + i, f"http://b.org/{i}", h) for i, h in enumerate(plain)]
     rows += [(20, None, None), (21, "http://a.org/2", ""), (22, "http://c.org", "<p>unclosed <article><p>A &lt; b")]
     found = {r["page_id"]: r for r in wrappers.extract_articles(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
@@ -207,9 +207,9 @@ def test_wrapper_has_optional_repeated_and_slot_parts():
     assert html.unescape("&lt;") == "<"
 
 
-def articles(spark, pages):
+def articles(spark, pages, url="http://a.org/{}"):
     """Extracted texts of pages of one host, in order."""
-    rows = [(i, "http://a.org/1", h) for i, h in enumerate(pages)]
+    rows = [(i, url.format(i), h) for i, h in enumerate(pages)]
     found = wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
 
@@ -240,6 +240,32 @@ def test_ids_of_single_pages_stay_out_of_the_wrapper(spark):
     for other in pages[1:]:
         merged = wrappers.align(merged, wrappers.page_wrapper(other))
     assert wrappers.expression(merged) == "<html><body><div><p>Fixed line</p><h2>#</h2></div></body></html>"
-    rows = spark.createDataFrame([("http://a.org/1", h) for h in pages], "url string, html string")
+    rows = spark.createDataFrame([(f"http://a.org/{i}", h) for i, h in enumerate(pages)], "url string, html string")
     (host,) = wrappers.infer_templates(rows).collect()
     assert host["pages"] == 150 and len(host["fixed"].split()) == 1
+
+
+def test_copies_under_one_url_are_no_template(spark):
+    pages = [page(f"<article><h1>Title</h1><p>Body</p><p>Seen on day {i}</p></article>") for i in range(6)]
+    assert articles(spark, pages, "http://a.org/same") == [f"Title Body Seen on day {i}" for i in range(6)]
+
+
+@pytest.mark.parametrize("pages", [2, 6])
+def test_rules_hold_for_hosts_of_every_size(spark, pages):
+    made = [page(f"<article><header><h1>Head {i}</h1></header><h2>Introduction</h2><p>Text {i}</p><div class=comments><p>"
+                 f"Comment {i}</p></div></article>", "<header>Site name</header>") for i in range(pages)]
+    assert articles(spark, made) == [f"Head {i} Introduction Text {i}" for i in range(pages)]
+    plain = [page(f"<div class=entry-header><h1 class=menu>Head {i}</h1></div><div class=ad>Buy {i}</div><p>Text {i}</p>",
+                  "<header>Site name</header>") for i in range(pages)]
+    assert articles(spark, plain) == [f"Head {i} Text {i}" for i in range(pages)]
+
+
+def test_deep_and_broken_pages_are_read_in_full(spark):
+    deep = "<div>" * 100_000 + "deep" + "</b>" * 1000 + "</div>" * 50_000 + " end"
+    broken = "start " + "<a " * 350_000
+    quotes = "<p title='>'>one</p>" + "<a b=\"x>two</a>" + "<a title='>' c=it's>three</a>" * 3
+    found = articles(spark, [deep, deep + "x", broken, quotes, None])
+    assert found[:2] == ["deep end", "deep endx"] and found[2] == " ".join(broken.split())
+    assert found[3].startswith("one") and found[3].endswith("three") and found[4] == ""
+    assert spark.createDataFrame([], "page_id long, url string, html string, fixed string").transform(
+        wrappers.extract_articles).collect() == []
