@@ -134,6 +134,8 @@ def scaling_table(spark: SparkSession, stats) -> DataFrame:
 # Training rows in a partition. The same rows always give the same number of
 # partitions, so a refit sees them in the same order.
 PARTITION_ROWS = 100_000
+# Trees between checkpoints of a boosted fit; each costs about as long as a tree.
+CHECKPOINT_TREES = 30
 
 
 def fit_model(kind: str, train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings(),
@@ -152,7 +154,7 @@ def fit_model(kind: str, train: DataFrame, features: list[str], settings: ModelS
             est = GBTClassifier(
                 maxIter=settings.gbt_trees, maxDepth=settings.gbt_depth, stepSize=settings.gbt_rate,
                 subsamplingRate=settings.gbt_subsample, featureSubsetStrategy=settings.gbt_feature_fraction,
-                seed=settings.seed,
+                seed=settings.seed, checkpointInterval=CHECKPOINT_TREES,
             )
             return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), est]).fit(data)
         if kind == "forest":
