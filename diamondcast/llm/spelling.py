@@ -6,9 +6,10 @@ of the rarest as one edit can touch, and one more. Two of these that don't overl
 are its pivots, chosen by dynamic programming so that few words lie behind them.
 
 One edit can't touch both pivots. So of two near words, the one whose prefix ends
-at the rarer bigram has a pivot that stands in the other's prefix, at a place that is
-at most one off. All words' pivots are joined with all words' prefixes by bigram,
-word length and place, and what meets is compared in full.
+at the rarer bigram has a pivot that stands in the other's prefix, at most one place
+off. The edit lies before it or behind it, and the text on the other side is the
+same in both words. All words' pivots are joined with all words' prefixes by bigram,
+place, length and the text on one side, and what meets is compared in full.
 """
 
 from __future__ import annotations
@@ -114,16 +115,18 @@ def near_words(words: DataFrame) -> DataFrame:
     path = new_work_dir(words.sparkSession, "near-words")
     _signatures(words).write.parquet(path)
     signed = words.sparkSession.read.parquet(path)
-    index = signed.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"),
-                          "length", F.inline("prefix"))
-    # Where a pivot can stand in the other word, by how the word's length and the place change.
-    moves = F.array(*[F.struct(F.lit(a).alias("longer"), F.lit(b).alias("later"))
-                      for a, b in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))])
-    probes = signed.select("word", "n", "last", "length", F.inline("pivots")).select(
-        "*", F.inline(moves)).select(
-        "word", "n", "last", "gram", (F.col("length") + F.col("longer")).alias("length"),
-        (F.col("place") + F.col("later")).alias("place"))
-    met = probes.join(index, ["gram", "length", "place"]).where(
+    up_to = F.substring("word", F.lit(1), F.col("place") + GRAM)
+    from_on = F.substring("word", F.col("place") + 1, F.col("length"))
+
+    def keys(*longer: int):
+        """Keys of the text on either side of a gram, its own included, in words that are so much longer."""
+        return F.explode(F.array(*[F.xxhash64(F.lit(side), text, F.col("length") + n)
+                                   for n in longer for side, text in enumerate((up_to, from_on))])).alias("key")
+
+    index = signed.select("word", "n", "last", "length", F.inline("prefix")).select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), keys(0))
+    probes = signed.select("word", "n", "last", "length", F.inline("pivots")).select("word", "n", "last", keys(-1, 0, 1))
+    met = probes.join(index, "key").where(
         (F.col("last") <= F.col("near_last")) & (F.col("word") != F.col("near"))
         & (F.levenshtein("word", "near", 1) == 1))
     one_way = met.select("word", "n", "near", "near_n")
