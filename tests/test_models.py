@@ -1,9 +1,15 @@
 import math
+import time
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
-from diamondcast.operators.features import FULL_FEATURES
+from diamondcast import jobs
+from diamondcast.operators import snapshots as SN
+from diamondcast.operators import standings as ST
+from diamondcast.operators.features import FULL_FEATURES, TEAM_FEATURES
 from diamondcast.plans import training as TR
 
 SMALL = TR.ModelSettings(gbt_trees=15, rf_trees=10, rf_depth=4, mlp_iterations=30)
@@ -72,9 +78,6 @@ def test_missing_or_unknown_model_fails(spark, tmp_path):
 def test_models_save_from_threads_and_replace_older_ones(spark, tmp_path):
     from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.feature import SQLTransformer
-
     def model(value):
         return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, {value} AS v FROM __THIS__")])
 
@@ -84,3 +87,51 @@ def test_models_save_from_threads_and_replace_older_ones(spark, tmp_path):
     store.save("boosted", model(2))
     values = {kind: store.load(kind).transform(spark.range(1)).first()["v"] for kind in TR.MODEL_KINDS}
     assert values == {"boosted": 2, "forest": 1, "neural": 1}
+
+
+def scores(spark, rows):
+    return spark.createDataFrame([("g", *r, int(r[1] >= 0.5)) for r in rows], "gid string, label int, probability double, prediction int")
+
+
+def test_calibration_bins_and_fit_quality_by_hand(spark):
+    s = scores(spark, [(1, 1.0), (0, 0.95), (1, 0.9), (0, 0.0), (1, 0.05), (0, 0.31)])
+    got = {r["bin"]: tuple(r)[2:] for r in TR.calibration(s, "m").collect()}
+    assert got == {9: (3, pytest.approx(0.95), pytest.approx(2 / 3)), 0: (2, pytest.approx(0.025), 0.5), 3: (1, 0.31, 0.0)}
+    given = [1.0, 0.05, 0.9, 1.0, 0.05, 0.69]
+    row = TR.fit_quality(s, "m").first()
+    assert tuple(row) == ("m", 6, pytest.approx(4 / 6), pytest.approx(-sum(map(math.log, given)) / 6))
+    assert TR.fit_quality(scores(spark, [(1, 0.0)]), "m").first()["log_loss"] == pytest.approx(-math.log(1e-15))
+    assert tuple(TR.accuracy(s, "m").first()) == ("m", 6, pytest.approx(4 / 6))
+
+
+def test_models_of_a_season_know_only_earlier_ones(spark, small_dir, monkeypatch):
+    seen = []
+
+    def fit(kind, train, feats, settings):
+        seen.append((kind, tuple(feats), sorted(r[0] for r in train.select("season").distinct().collect())))
+        return PipelineModel(stages=[SQLTransformer(statement="SELECT * FROM __THIS__")])
+
+    monkeypatch.setattr(TR, "fit_model", fit)
+    settings = TR.ModelSettings(seed=time.time_ns())  # a store of its own
+    for _ in range(2):  # the second call finds the stored models
+        jobs.models_before(spark, small_dir, 2016, ("neural",), TEAM_FEATURES, settings)
+        jobs.models_before(spark, small_dir, 2015, ("forest",), settings=settings)
+    assert seen == [("neural", tuple(TEAM_FEATURES), [2013, 2014, 2015]), ("forest", tuple(FULL_FEATURES), [2013, 2014])]
+
+
+def test_projections_stand_beside_what_teams_won(spark):
+    board = spark.createDataFrame([(1, 2020, t, w, r) for t, w, r in (("B", 90.0, 1), ("A", 72.0, 2), ("C", 60.0, 3))],
+                                  "circuit_id long, season int, team string, proj_wins double, proj_rank int")
+    table = spark.createDataFrame([(1, 2020, "A", 10, 6), (1, 2020, "B", 10, 6), (1, 2020, "C", 10, 7), (1, 2019, "A", 9, 9)],
+                                  "circuit_id long, season int, team string, games long, wins long")
+    got = {r["team"]: (r["proj_rank"], r["games"], r["wins"], r["actual_rank"])
+           for r in ST.projected_and_actual(board, table).collect()}
+    assert got == {"C": (3, 10, 7, 1), "A": (2, 10, 6, 2), "B": (1, 10, 6, 3)}
+
+
+def test_closing_states_equal_each_season_s_latest(spark, small_dir):
+    m = jobs.stored_matchups(spark, small_dir)
+    closing = SN.closing_states(m)
+    for season in (2014, 2024):
+        want = sorted(map(tuple, SN.latest_team_state(m, season).collect()))
+        assert sorted(map(tuple, closing.where(F.col("season") == season).drop("season").collect())) == want
