@@ -18,6 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from diamondcast.llm.tables import sent
 from diamondcast.session import new_work_dir
 
 # Most keys in a bucket that isn't split further, and leading bits that the directory can use.
@@ -71,7 +72,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     index = docs.sparkSession.read.parquet(f"{path}/index")
 
     chains = index.groupBy("bucket", "key").agg(F.count("*").alias("entries"), F.max("doc_id").alias("last"))
-    shared = chains.where("entries > 1").select("key")
+    chains.where("entries > 1").select("key").write.parquet(f"{path}/shared")
+    shared = sent(docs.sparkSession.read.parquet(f"{path}/shared"))
     # The texts of a chain, each once, with the rows that have it.
     texts = read.withColumn("key", F.xxhash64("text")).join(shared, "key").groupBy("key", "text").agg(
         F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
