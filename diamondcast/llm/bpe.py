@@ -36,11 +36,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # Bytes of text encoded at once, tokens decoded at once, words whose codes a task remembers.
-ENCODE_BYTES = 1 << 20
-DECODE_TOKENS = 500_000
-CACHE_WORDS = 300_000
+ENCODE_BYTES = 1 << 19
+DECODE_TOKENS = 100_000
+CACHE_WORDS = 150_000
 # New words in one encoding query.
-QUERY_WORDS = 50_000
+QUERY_WORDS = 10_000
 
 # Tables: start (word, pos, token, next) has a row per byte, next being the
 # following token; pairs (a, b, rank) has every pair of tokens that may merge.
