@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,14 +97,14 @@ def shingle_levels(docs: DataFrame, text_col: str, n: int) -> np.ndarray:
                 "counts": pa.array([c.tobytes() for c in counts], pa.binary()),
             })
 
-    def add(key, parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.float64) for c in parts["counts"])
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.float64) for c in parts["counts"].to_pylist())
         level = np.round(8 * np.log2(1 + total)).clip(0, 255).astype(np.uint8)
-        return pd.DataFrame({"block": [key[0]], "levels": [level.tobytes()]})
+        return pa.table({"block": parts["block"][:1], "levels": pa.array([level.tobytes()], pa.binary())})
 
     blocks = docs.select(text_col).mapInArrow(count, "block int, counts binary")
     levels = np.zeros((SKETCH // _BLOCK, _BLOCK), np.uint8)
-    for row in blocks.groupBy("block").applyInPandas(add, "block int, levels binary").collect():
+    for row in blocks.groupBy("block").applyInArrow(add, "block int, levels binary").collect():
         levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
     return levels.reshape(-1)
 
