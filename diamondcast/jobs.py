@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from diamondcast.functions import columns as C
 from diamondcast.operators import approx as AP
+from diamondcast.operators import drift as DR
 from diamondcast.operators import features as FT
 from diamondcast.operators import history as H
 from diamondcast.operators import matchups as M
@@ -28,6 +29,7 @@ from diamondcast.operators import quality as Q
 from diamondcast.operators import schedule as SC
 from diamondcast.operators import series as SE
 from diamondcast.operators import snapshots as SN
+from diamondcast.operators import staff as SF
 from diamondcast.operators import standings as ST
 from diamondcast.operators import strength as SR
 from diamondcast.operators import upsert as UP
@@ -180,6 +182,15 @@ def top_starters(spark, data_dir):
     return PI.top_starters(_t(spark, data_dir, "pitching"))
 
 
+def bullpen_form(spark, data_dir):
+    return SF.bullpen_form(_t(spark, data_dir, "pitching"))
+
+
+def feature_drift(spark, data_dir):
+    matchups = _matchups(spark, data_dir)
+    return DR.feature_drift(FT.model_feature_table(matchups), _seasons(matchups))
+
+
 # ------------------------------------------------------------ ingest and upsert
 
 
@@ -339,6 +350,16 @@ def request_validation(spark, data_dir):
     return problems
 
 
+def box_score_reconciliation(spark, data_dir):
+    """Team figures against their pitchers' sums, per file; the sides that differ are stored apart."""
+    path = new_work_dir(spark, "box-scores")
+    SF.compared_figures(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching")).write.parquet(
+        f"{path}/compared")
+    compared = spark.read.parquet(f"{path}/compared")
+    SF.differing_sides(compared).write.parquet(f"{path}/differing")
+    return SF.reconciliation(compared)
+
+
 def win_token_audit(spark, data_dir):
     return Q.win_token_audit(_t(spark, data_dir, "teamstats"))
 
@@ -629,21 +650,28 @@ def season_leaderboard(spark, data_dir):
 # ------------------------------------------------------------ simulation
 
 
-def sampled_results(spark, data_dir, scenarios: int = 100, seed: int = SEED):
-    """Sampled outcomes of next season's schedule.
-
-    The per-pair chances are a fixed logistic formula of the two teams'
-    latest pre-game win rates, a stand-in scorer whose outcomes can be checked
-    against their known probabilities.
-    """
+def _stand_in(spark, data_dir, pairs):
+    """Pairs with home-win chances by a fixed logistic formula of both teams' latest pre-game win rates."""
     state = SN.latest_team_state(_matchups(spark, data_dir), SEASON).select("team", "pre_win_rate")
-    sched = SC.season_schedule(_teams(spark, data_dir))
     h = state.select(F.col("team").alias("home_team"), F.col("pre_win_rate").alias("_h"))
     v = state.select(F.col("team").alias("vis_team"), F.col("pre_win_rate").alias("_v"))
-    scored = sched.join(h, "home_team", "left").join(v, "vis_team", "left").withColumn(
+    return pairs.join(h, "home_team", "left").join(v, "vis_team", "left").withColumn(
         "p_home", SE.stand_in_chance(F.coalesce("_h", F.lit(0.5)), F.coalesce("_v", F.lit(0.5)))
-    )
-    return SE.sample_results(scored, scenarios, seed)
+    ).drop("_h", "_v")
+
+
+def sampled_results(spark, data_dir, scenarios: int = 100, seed: int = SEED):
+    """Sampled outcomes of next season's schedule.
+
+    The chances are those of a fixed stand-in scorer, so the outcomes can be
+    checked against their known probabilities.
+    """
+    return SE.sample_results(_stand_in(spark, data_dir, SC.season_schedule(_teams(spark, data_dir))), scenarios, seed)
+
+
+def _stand_in_chances(spark, data_dir):
+    work_root(spark)
+    return _stand_in(spark, data_dir, SC.ordered_pairs(_teams(spark, data_dir))).checkpoint(eager=True)
 
 
 def _chances(spark, data_dir):
@@ -655,29 +683,54 @@ def _chances(spark, data_dir):
         eager=True)
 
 
-def _season_rows(spark, data_dir, scenarios: int, seed: int):
+def _season_rows(spark, data_dir, chances, scenarios: int, seed: int):
+    """Every simulated season's outcome for each team, games and series drawn with the given chances."""
     teams = _teams(spark, data_dir)
-    chances = _chances(spark, data_dir)
     sched = SC.season_schedule(teams).join(chances.drop("circuit_id"), ["home_team", "vis_team"], "inner")
     games = SE.sample_results(sched, scenarios, seed)
     return SIM.outlook(games, teams, _t(spark, data_dir, "bracket_slots"), chances, seed)
 
 
-def playoff_bracket(spark, data_dir, seed: int = SEED):
-    """The bracket of the latest real season's seeds, series drawn from the boosted model."""
+def _played_bracket(spark, data_dir, chances, seed: int):
+    """The bracket of the latest real season's seeds, as one scenario, number 0."""
     teams = _teams(spark, data_dir)
     table = ST.season_standings(_pairs(spark, data_dir), teams).where(F.col("season") == SEASON)
-    seeds = ST.playoff_seeds(ST.division_ranks(table, teams))
-    return SIM.play_bracket(seeds, _t(spark, data_dir, "bracket_slots"), _chances(spark, data_dir), teams, seed,
-                            keys=["season"])
+    seeds = ST.playoff_seeds(ST.division_ranks(table, teams)).withColumn("scenario", F.lit(0))
+    return SIM.play_bracket(seeds, _t(spark, data_dir, "bracket_slots"), chances, teams, seed)
+
+
+def playoff_bracket(spark, data_dir, seed: int = SEED):
+    """The bracket of the latest real season's seeds, series drawn from the boosted model."""
+    played = _played_bracket(spark, data_dir, _chances(spark, data_dir), seed)
+    return played.select(F.lit(SEASON).alias("season"), *[c for c in played.columns if c != "scenario"])
+
+
+def playoff_bracket_fixed_scorer(spark, data_dir, seed: int = SEED):
+    """The same bracket with the stand-in scorer's chances, so every series can be checked by hand."""
+    return _played_bracket(spark, data_dir, _stand_in_chances(spark, data_dir), seed).select(
+        "circuit_id", "league", "round", "slot", "team_a", "team_b", "winner",
+        F.greatest("a_wins", "b_wins").cast("int").alias("winner_wins"),
+        F.least("a_wins", "b_wins").cast("int").alias("loser_wins"))
 
 
 def season_outlook_draw(spark, data_dir, scenarios: int = 10, seed: int = SEED):
-    return _season_rows(spark, data_dir, scenarios, seed)
+    return _season_rows(spark, data_dir, _chances(spark, data_dir), scenarios, seed)
+
+
+def season_outlook_summary(spark, data_dir, scenarios: int = 100, seed: int = SEED):
+    """Champion, top five and seeds of every simulated coming season, by the stand-in scorer's chances."""
+    rows = _season_rows(spark, data_dir, _stand_in_chances(spark, data_dir), scenarios, seed)
+    return SIM.season_summary(rows, _teams(spark, data_dir))
 
 
 def title_odds(spark, data_dir, scenarios: int = 100, seed: int = SEED):
-    return SIM.title_odds(_season_rows(spark, data_dir, scenarios, seed))
+    return SIM.title_odds(_season_rows(spark, data_dir, _chances(spark, data_dir), scenarios, seed))
+
+
+def title_odds_fixed_scorer(spark, data_dir, scenarios: int = 1000, seed: int = SEED):
+    """Chances of a playoff spot and of the title by the stand-in scorer, from many simulated seasons."""
+    rows = _season_rows(spark, data_dir, _stand_in_chances(spark, data_dir), scenarios, seed)
+    return SIM.title_odds(rows).select("circuit_id", "team", "playoff_odds", "title_odds")
 
 
 def _sql():
