@@ -10,6 +10,13 @@ Each task works on its own rows and keeps the codes of the words it has met in
 a cache of bounded size, so memory does not grow with the partition and a lost
 task is simply run again.
 
+Texts are encoded whole, however long they or their words are. A step of the
+query goes over a whole word, so a long word is encoded in overlapping windows.
+Where two windows have the same token in the same place, the first one's tokens
+before it and the second one's after it are those of the whole word: tokens next
+to each other then always stem from one encoding, and that is what makes a
+sequence of tokens the right one. If two windows share none, wider ones are taken.
+
 Null and empty texts have no tokens and decode to no bytes. Lone surrogates
 cannot occur in Spark strings, so every text has a UTF-8 form and the round
 trip is exact.
@@ -41,6 +48,10 @@ DECODE_TOKENS = 100_000
 CACHE_WORDS = 150_000
 # New words in one encoding query.
 QUERY_WORDS = 10_000
+# Words with more letters are encoded in windows that start so many bytes apart and are twice as wide. Tokens of one
+# repeated letter have up to 64 bytes, so there, too, the windows' tokens fall on the same places.
+LONG_WORD = 256
+WINDOW_STEP = 64
 
 # Tables: start (word, pos, token, next) has a row per byte, next being the
 # following token; pairs (a, b, rank) has every pair of tokens that may merge.
@@ -97,6 +108,8 @@ class Codec:
         self._load("pairs", a=pa.array(a, pa.int32()), b=pa.array(b, pa.int32()), rank=pa.array(rank, pa.int64()))
         self._load("vocabulary", token=pa.array(ranks.values(), pa.int32()), piece=pa.array(ranks, pa.binary()))
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.cache: dict[str, bytes] = {}
 
     def _load(self, name: str, **columns: pa.Array) -> None:
@@ -104,9 +117,8 @@ class Codec:
         self.con.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.con.unregister("given")
 
-    def learn(self, words: list[str]) -> None:
-        """Put the codes of new words into the cache, as little-endian 32-bit ids."""
-        raw = [w.encode() for w in words]
+    def codes(self, raw: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of some words."""
         sizes = np.array([len(w) for w in raw])
         ends = np.cumsum(sizes)
         token = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
@@ -120,17 +132,42 @@ class Codec:
         ids = self.con.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
         flat = np.asarray(ids.values).astype("<u4").tobytes()
         bounds = (4 * np.asarray(ids.offsets)).tolist()
-        self.cache.update(zip(words, (flat[i:j] for i, j in zip(bounds, bounds[1:], strict=False)), strict=True))
+        return [flat[i:j] for i, j in zip(bounds, bounds[1:], strict=False)]
+
+    def long_code(self, raw: bytes, step: int = WINDOW_STEP) -> bytes:
+        """Ids of a long word, put together from windows."""
+        starts = range(0, max(len(raw) - step, 1), step)
+        found = []
+        for i in range(0, len(starts), QUERY_WORDS // 10):
+            found += self.codes([raw[s : s + 2 * step] for s in starts[i : i + QUERY_WORDS // 10]])
+        done, last = [], None
+        for start, packed in zip(starts, found, strict=True):
+            ids = np.frombuffer(packed, "<u4").astype(np.int64)
+            # A token and its place in the word as one number.
+            placed = (start + np.cumsum(self.sizes[ids]) - self.sizes[ids]) << 32 | ids
+            if last is not None:
+                _, before, after = np.intersect1d(last, placed, assume_unique=True, return_indices=True)
+                if not len(before):
+                    return self.long_code(raw, 2 * step)
+                done.append(last[: before[0]])
+                placed = placed[after[0] :]
+            last = placed
+        return (np.concatenate([*done, last]) & 0xFFFFFFFF).astype("<u4").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Put the codes of new words into the cache."""
+        short = sorted(w for w in words if len(w) <= LONG_WORD)
+        for i in range(0, len(short), QUERY_WORDS):
+            part = short[i : i + QUERY_WORDS]
+            self.cache.update(zip(part, self.codes([w.encode() for w in part]), strict=True))
+        self.cache.update((w, self.long_code(w.encode())) for w in words if len(w) > LONG_WORD)
 
     def encode(self, texts: list[str], pattern: regex.Pattern) -> list[bytes]:
         """Packed ids of some texts."""
         if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
         split = [pattern.findall(t) for t in texts]
-        new = set().union(*split).difference(self.cache)
-        new = sorted(new)
-        for i in range(0, len(new), QUERY_WORDS):
-            self.learn(new[i : i + QUERY_WORDS])
+        self.learn(set().union(*split).difference(self.cache))
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
