@@ -8,6 +8,7 @@ the session's shared work folder (see :mod:`diamondcast.session`).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 from collections.abc import Callable, Iterable, Sequence
@@ -647,6 +648,32 @@ def season_leaderboard(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def rest_of_season_projection(spark, data_dir, as_of: dt.date = dt.date(SEASON, 7, 1),
+                              settings: TR.ModelSettings = QUERY_SETTINGS):
+    """Final wins of every team as projected on a day in mid-season.
+
+    Only games before that day form the teams' states and train the model; of
+    later ones, nothing but who meets whom is used.
+    """
+    teams, played = _teams(spark, data_dir), C.game_date("date") < F.lit(as_of)
+    games, pitching = _log(spark, data_dir, "teamstats"), _log(spark, data_dir, "pitching")
+    path = new_work_dir(spark, "matchups-so-far")
+    M.build_matchups(games.where(played), pitching.where(played)).write.parquet(path)
+    history = spark.read.parquet(path)
+    key = _key(_fingerprint(spark, data_dir), as_of, settings, MODEL_LAYOUT, MATCHUP_LAYOUT)
+    store = _fitted(TR.ModelStore(spark, f"{work_root(spark)}/dated-models-{key}"), ("boosted",), FT.FULL_FEATURES,
+                    settings, lambda: model_rows(history))
+
+    def pairs(rows):
+        return M.matchup_pairs(rows).where(F.col("home_season") == as_of.year)
+
+    to_come = pairs(games.where(~played)).groupBy("home_team", "vis_team").agg(F.count(F.lit(1)).alias("meetings"))
+    chances = SCO.pair_chances(store.load("boosted"), SCO.pair_features(
+        to_come, SN.team_snapshot(history, as_of.year), keep=("meetings",)))
+    results = ST.side_results(pairs(games.where(played)), [], ("home_target", "vis_target"))
+    return ST.final_wins(ST.standings(results, teams, [], teams.select("circuit_id").distinct()), chances, teams)
+
+
 # ------------------------------------------------------------ simulation
 
 

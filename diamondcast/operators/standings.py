@@ -186,6 +186,26 @@ def leaderboard(points: DataFrame, keys: Sequence[str] = ("circuit_id",)) -> Dat
     )
 
 
+def final_wins(table: DataFrame, to_come: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each team's wins so far plus those expected from the games to come, ranked within its division.
+
+    ``table`` has (circuit_id, team, games, wins); ``to_come`` has one row per pair
+    of teams that still meets: (home_team, vis_team, meetings, p_home).
+    """
+    expected = F.col("meetings") * F.col("p_home")
+    left = to_come.select(F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), "meetings", expected.alias("more")),
+        F.struct(F.col("vis_team").alias("team"), "meetings", (F.col("meetings") - expected).alias("more")),
+    ))).groupBy("team").agg(F.sum("meetings").alias("games_left"), F.sum("more").alias("more"))
+    dims = teams.select("circuit_id", "team", "league", "division", "team_ord")
+    rows = table.join(left, "team", "left").join(dims, ["circuit_id", "team"]).withColumn(
+        "expected_wins", F.col("wins") + F.coalesce("more", F.lit(0.0)))
+    w = Window.partitionBy("circuit_id", "league", "division").orderBy(F.desc("expected_wins"), "team_ord")
+    return rows.select("circuit_id", "team", "games", "wins",
+                       F.coalesce("games_left", F.lit(0)).cast("long").alias("games_left"), "expected_wins",
+                       F.row_number().over(w).cast("int").alias("div_rank"))
+
+
 def projected_and_actual(projected: DataFrame, table: DataFrame) -> DataFrame:
     """Projected wins and rank per (circuit_id, season, team) beside the team's games, wins and rank in the standings."""
     w = Window.partitionBy("circuit_id", "season").orderBy(F.desc("wins"), "team")

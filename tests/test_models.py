@@ -135,3 +135,15 @@ def test_closing_states_equal_each_season_s_latest(spark, small_dir):
     for season in (2014, 2024):
         want = sorted(map(tuple, SN.latest_team_state(m, season).collect()))
         assert sorted(map(tuple, closing.where(F.col("season") == season).drop("season").collect())) == want
+
+
+def test_rest_of_season_counts_every_game_once(spark, small_dir):
+    settings = TR.ModelSettings(gbt_trees=3)
+    rows = jobs.rest_of_season_projection(spark, small_dir, settings=settings).collect()
+    final = {r["team"]: r for r in jobs.season_standings(spark, small_dir).where(
+        f"season = {jobs.SEASON}").collect()}
+    assert {r["team"] for r in rows} == set(final)
+    assert any(r["games"] for r in rows) and any(r["games_left"] for r in rows)
+    for r in rows:
+        assert r["games"] + r["games_left"] == final[r["team"]]["games"]
+        assert r["wins"] <= r["expected_wins"] <= r["wins"] + r["games_left"]
