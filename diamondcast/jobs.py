@@ -24,6 +24,7 @@ from diamondcast.operators import approx as AP
 from diamondcast.operators import drift as DR
 from diamondcast.operators import features as FT
 from diamondcast.operators import history as H
+from diamondcast.operators import known as KN
 from diamondcast.operators import matchups as M
 from diamondcast.operators import pitchers as PI
 from diamondcast.operators import quality as Q
@@ -138,6 +139,10 @@ def model_feature_table(spark, data_dir):
     return FT.model_feature_table(_matchups(spark, data_dir))
 
 
+def point_in_time_training_table(spark, data_dir):
+    return KN.point_in_time_training_table(_log(spark, data_dir, "teamstats"), _log(spark, data_dir, "pitching"))
+
+
 def team_only_feature_table(spark, data_dir):
     return FT.team_only_feature_table(_matchups(spark, data_dir))
 
