@@ -41,7 +41,7 @@ from diamondcast.plans import training as TR
 from diamondcast.session import Versions, file_marks, names_in, new_work_dir, path_exists, work_root
 from diamondcast.sources import circuits as CI
 from diamondcast.sources import logs as L
-from diamondcast.streaming import live as LV
+from diamondcast.streaming import refresh as RF
 
 SEASON = SN.DEFAULT_SEASON
 SEED = 42
@@ -173,11 +173,14 @@ def matchups_from_yearly_files(spark, log_dir):
 def incremental_matchup_refresh(spark, data_dir):
     """Keep a stored matchups table current as monthly deliveries arrive.
 
-    The logs are applied one load month at a time; after each delivery the
-    store equals a full build over the rows delivered so far.
+    After each delivery the store equals a full build over the rows delivered so
+    far. A run that was stopped goes on with the deliveries that it still lacks.
     """
-    return LV.refresh_by_month(_t(spark, data_dir, "teamstats"), _t(spark, data_dir, "pitching"),
-                               new_work_dir(spark, "refresh"))
+    team, pitch = _log(spark, data_dir, "teamstats"), _log(spark, data_dir, "pitching")
+    store = RF.MatchupStore(spark, f"{work_root(spark)}/refresh-{_key(_fingerprint(spark, data_dir), MATCHUP_LAYOUT)}")
+    store.apply(team, pitch)
+    stored = store.read()
+    return M.build_matchups(team, pitch).limit(0) if stored is None else stored
 
 
 def pitcher_season_totals(spark, data_dir):
