@@ -119,6 +119,21 @@ def test_models_of_a_season_know_only_earlier_ones(spark, small_dir, monkeypatch
     assert seen == [("neural", tuple(TEAM_FEATURES), [2013, 2014, 2015]), ("forest", tuple(FULL_FEATURES), [2013, 2014])]
 
 
+def test_jobs_fit_only_the_models_they_use(spark, small_dir, monkeypatch):
+    fitted = []
+
+    def fit(kind, train, feats, settings):
+        fitted.append(kind)
+        return PipelineModel(stages=[SQLTransformer(statement="SELECT * FROM __THIS__")])
+
+    monkeypatch.setattr(TR, "fit_model", fit)
+    settings = TR.ModelSettings(seed=time.time_ns())  # a store of its own
+    jobs.model_store(spark, small_dir, settings=settings, kinds=("neural",))
+    assert fitted == ["neural"]
+    jobs.model_store(spark, small_dir, settings=settings)
+    assert sorted(fitted) == sorted(TR.MODEL_KINDS)
+
+
 def test_projections_stand_beside_what_teams_won(spark):
     board = spark.createDataFrame([(1, 2020, t, w, r) for t, w, r in (("B", 90.0, 1), ("A", 72.0, 2), ("C", 60.0, 3))],
                                   "circuit_id long, season int, team string, proj_wins double, proj_rank int")
