@@ -33,6 +33,17 @@ def test_game_date(spark, raw, want):
     assert one(spark, C.game_date("v"), raw) == want
 
 
+@pytest.mark.parametrize("raw", ["20240401\n", "2024-04-01\n", " 2024-04-01", "2024-4-1", "2023-02-29", "2024-00-10", ""])
+def test_game_date_takes_whole_texts_only(spark, raw):
+    assert one(spark, C.game_date("v"), raw) is None
+
+
+def test_game_date_reads_no_date_patterns(spark):
+    # Reading a day by its pattern takes most of the time of a pass over a log.
+    plan = spark.createDataFrame([("20240401",)], "v string").select(C.game_date("v"))._jdf.queryExecution().toString()
+    assert "gettimestamp" not in plan.lower() and "to_date" not in plan.lower()
+
+
 def test_strict_date_fails_on_other_layout(spark):
     with pytest.raises(Exception):
         one(spark, C.strict_game_date("v"), "04/01/2024")
