@@ -31,6 +31,24 @@ def test_lighter_children_give_the_sums_of_all_nodes(spark):
         assert value[n] == pytest.approx((own - p).sum() / (len(own) * p * (1 - p) + 1), abs=1e-4)
 
 
+@pytest.mark.parametrize("side", [None, [1, 0]])
+def test_sums_take_one_pass_for_two_features(monkeypatch, side):
+    draw, passes, count = np.random.default_rng(1), [], np.bincount
+    bins, slopes = draw.integers(0, boosting.BINS, (5, 3000)).astype(np.uint8), draw.random((2, 3000))
+    feature, cut, used = np.array([3, 1, 4]), np.array([20, 30, 40]), np.array([0, 2, 4])
+    monkeypatch.setattr(np, "bincount", lambda *a: passes.append(1) or count(*a))
+    found = boosting._sums((0, bins), slopes, used, feature, cut, None if side is None else np.array(side))
+    assert len(passes) == 4  # two derivatives of two pairs, the last feature paired with itself
+    # Of the last level's two nodes, the right child of the first and the left child of the second.
+    left = bins[3] <= 20
+    nodes = [np.ones(3000, bool)] if side is None else [left & (bins[1] > 30), ~left & (bins[4] <= 40)]
+    for k, s in enumerate(slopes):
+        for n, rows in enumerate(nodes):
+            for i, f in enumerate(used):
+                want = [s[rows & (bins[f] == b)].sum() for b in range(boosting.BINS)]
+                assert found[k, n, i] == pytest.approx(want)
+
+
 def test_network_gradient_agrees_with_differences():
     draw, sizes = np.random.default_rng(1), [3, 4, 2]
     x, label, w = draw.normal(size=(20, 3)), draw.integers(0, 2, 20), draw.normal(size=26)
