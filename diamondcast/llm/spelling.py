@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import reduce
+from operator import xor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,7 @@ MIN_COUNT = 3
 FORM_TIMES = 2
 # Distinct words that a task counts before it passes them on.
 HELD_WORDS = 200_000
+NEAR_PAIR = "struct<word:string,n:bigint,near:string,near_n:bigint>"
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_LETTERS) -> DataFrame:
@@ -81,7 +84,10 @@ def pivots(prefix: list[tuple[int, int]], weight: list[int], count: int = PIVOTS
 
 
 def _signatures(words: DataFrame) -> DataFrame:
-    """(word, n, length, last, prefix, pivots); grams are numbered from rare to common."""
+    """(word, n, length, odd, last, prefix, pivots); grams are numbered from rare to common.
+
+    ``odd`` has a bit set for every letter that the word holds an odd number of times; letters share 63 bits.
+    """
     grams = words.select(F.explode(F.transform(
         F.sequence(F.lit(1), F.length("word") - (GRAM - 1)), lambda i: F.substring("word", i, F.lit(GRAM)))).alias("gram"))
     # At most the square of the 90 letters.
@@ -91,9 +97,10 @@ def _signatures(words: DataFrame) -> DataFrame:
 
     def describe(batches):
         for batch in batches:
-            last, prefixes, chosen = [], [], []
+            last, odd, prefixes, chosen = [], [], [], []
             for word in batch.column(0).to_pylist():
                 all_grams = [(number[word[i : i + GRAM]], i) for i in range(len(word) - GRAM + 1)]
+                odd.append(reduce(xor, [1 << ord(c) % 63 for c in word]))
                 last.append(sorted(all_grams)[PREFIX - 1][0])
                 prefixes.append([g for g in all_grams if g[0] <= last[-1]])
                 chosen.append(pivots(prefixes[-1], weight))
@@ -102,12 +109,14 @@ def _signatures(words: DataFrame) -> DataFrame:
             def column(lists, kind=kind):
                 return pa.array([[{"gram": g, "place": p} for g, p in x] for x in lists], kind)
 
-            yield pa.record_batch({"word": batch.column(0), "n": batch.column(1), "last": pa.array(last, pa.int32()),
-                                   "prefix": column(prefixes), "pivots": column(chosen)})
+            yield pa.record_batch({"word": batch.column(0), "n": batch.column(1), "odd": pa.array(odd, pa.int64()),
+                                   "last": pa.array(last, pa.int32()), "prefix": column(prefixes),
+                                   "pivots": column(chosen)})
 
     kind = "array<struct<gram:int,place:int>>"
     return words.select("word", "n").mapInArrow(
-        describe, f"word string, n long, last int, prefix {kind}, pivots {kind}").withColumn("length", F.length("word"))
+        describe, f"word string, n long, odd long, last int, prefix {kind}, pivots {kind}").withColumn(
+        "length", F.length("word"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -123,14 +132,19 @@ def near_words(words: DataFrame) -> DataFrame:
         return F.explode(F.array(*[F.xxhash64(F.lit(side), text, F.col("length") + n)
                                    for n in longer for side, text in enumerate((up_to, from_on))])).alias("key")
 
-    index = signed.select("word", "n", "last", "length", F.inline("prefix")).select(
-        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), keys(0))
-    probes = signed.select("word", "n", "last", "length", F.inline("pivots")).select("word", "n", "last", keys(-1, 0, 1))
+    index = signed.select("word", "n", "odd", "last", "length", F.inline("prefix")).select(
+        F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("odd").alias("near_odd"),
+        F.col("last").alias("near_last"), keys(0))
+    probes = signed.select("word", "n", "odd", "last", "length", F.inline("pivots")).select(
+        "word", "n", "odd", "last", keys(-1, 0, 1))
+    # One edit changes the counts of two letters at most, which is quicker to see than the edit itself.
     met = probes.join(index, "key").where(
-        (F.col("last") <= F.col("near_last")) & (F.col("word") != F.col("near"))
+        (F.col("last") <= F.col("near_last")) & (F.bit_count(F.col("odd").bitwiseXOR(F.col("near_odd"))) <= 2)
+        & (F.col("word") != F.col("near"))
         & (F.levenshtein("word", "near", 1) == 1))
-    one_way = met.select("word", "n", "near", "near_n")
-    return one_way.union(one_way.select("near", "near_n", "word", "n")).distinct()
+    # Both directions come from one row, so that words are joined and compared once.
+    there, back = F.struct("word", "n", "near", "near_n"), F.struct("near", "near_n", "word", "n")
+    return met.select(F.inline(F.array(there, back.cast(NEAR_PAIR)))).distinct()
 
 
 def _roots(forms: DataFrame, path: str) -> DataFrame:

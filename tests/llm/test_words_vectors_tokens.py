@@ -52,6 +52,14 @@ def test_spelling_variants_equal_all_pairs(spark):
     assert spelling.group_variants(docs.limit(0)).collect() == []
 
 
+def test_words_are_joined_once_for_both_directions(spark, capsys):
+    words = spark.createDataFrame([("abcde", 5), ("abcdé", 3), ("vwxyz", 4)], "word string, n long")
+    pairs = spelling.near_words(words)
+    pairs.explain()
+    assert len(re.findall(r"\w+Join\b", capsys.readouterr().out)) == 1
+    assert sorted(map(tuple, pairs.collect())) == [("abcde", 5, "abcdé", 3), ("abcdé", 3, "abcde", 5)]
+
+
 def test_pivots_are_the_lightest_that_do_not_overlap():
     assert spelling.pivots([(0, 0), (1, 1), (2, 2)], [5, 1, 5]) == [(0, 0), (2, 2)]
     assert spelling.pivots([(0, 0), (1, 2), (2, 4)], [9, 1, 2]) == [(1, 2), (2, 4)]
