@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from diamondcast.plans import boosting, network
+from diamondcast.plans import blocks, boosting, network
 
 
 def test_one_tree_splits_all_rows_where_the_label_changes(spark):
@@ -57,3 +57,22 @@ def test_network_gradient_agrees_with_differences():
         d = np.eye(len(w))[i] * 1e-6
         up, down = (network.loss_and_slope(x, label, v, sizes)[0] for v in (w + d, w - d))
         assert slope[i] == pytest.approx((up - down) / 2e-6, abs=1e-4)
+
+
+def test_rows_in_many_partitions_give_each_core_one_task(spark):
+    rows = spark.range(0, 4000, 1, 50).select("id", (F.col("id") % 2).alias("label"))
+    found = blocks.one_task_a_core(blocks.blocks(rows, lambda x: x))
+    assert found.getNumPartitions() <= spark.sparkContext.defaultParallelism < 50
+    assert np.concatenate([b[0] for b in found.collect()]).sum() == sum(range(4000))
+
+
+def test_trees_are_the_same_however_often_margins_are_kept(spark, monkeypatch):
+    rows = spark.range(0, 3000, 1, 20).select(*[F.sin(F.col("id") * i).alias(f"f{i}") for i in (1, 2, 3)])
+    rows = rows.withColumn("label", (F.col("f1") * F.col("f2") + F.col("f3") > 0).cast("double"))
+    fits = []
+    for kept in (1, 3):
+        monkeypatch.setattr(boosting, "KEPT_TREES", kept)
+        monkeypatch.setattr(boosting, "CHECKPOINT_TREES", 3)
+        model = boosting.fit(rows, ["f1", "f2", "f3"], "label", 7, 3, 0.3, 0.8, 0.8, 7)
+        fits.append([model.getOrDefault(p) for p in ("splitFeatures", "splitValues", "leafValues")])
+    assert fits[0] == fits[1]
