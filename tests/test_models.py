@@ -67,6 +67,15 @@ def test_fit_scores_reload_and_refit_identically(spark, rows, kind, tmp_path):
     assert sorted(map(tuple, refit)) == sorted(map(tuple, scored))
 
 
+def test_fits_have_at_most_one_partition_a_core(spark, rows, monkeypatch):
+    seen = []
+    monkeypatch.setattr(TR, "PARTITION_ROWS", 10)
+    monkeypatch.setattr(TR.boosting, "fit", lambda data, *_, **__: seen.append((data.rdd.getNumPartitions(), data.count())))
+    monkeypatch.setattr(TR, "PipelineModel", lambda stages: stages)
+    TR.fit_model("boosted", rows, FULL_FEATURES)
+    assert seen == [(spark.sparkContext.defaultParallelism, 1200)]
+
+
 def test_missing_or_unknown_model_fails(spark, tmp_path):
     store = TR.ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
